@@ -30,6 +30,11 @@ FACT_COLUMNS = (
 )
 VARIANT_COLUMNS = FACT_COLUMNS[1:]
 
+# The raw tables the final fact reads.
+FACT_SOURCE_TABLES = ("order_header", "order_line", "product", "product_subcategory",
+                      "product_category", "address", "state_province", "country_region",
+                      "territory")
+
 GEOGRAPHY_SHIP_TO = "ship_to"
 GEOGRAPHY_ALL_ADDRESSES = "all"
 GEOGRAPHY_HOME_ADDRESS = "home"
@@ -261,3 +266,8 @@ FACT_BY_SHIP_TO_SQL = _variant_sql(
 
 FACT_UNIQUE_TERRITORY_SQL = _variant_sql(
     "JOIN raw_address a ON h.ship_to_address_id = a.address_id", "clean_territory")
+
+PUBLISH_VIEWS_SQL = with_fact("""SELECT 'sales_dates' AS view_name,
+       CAST(count(*) AS BIGINT) AS row_count FROM current_header
+UNION ALL SELECT 'product_hierarchy', CAST(count(*) AS BIGINT) FROM product
+UNION ALL SELECT 'sales_fact', CAST(count(*) AS BIGINT) FROM sales_fact""")

@@ -103,3 +103,39 @@ FACT_SALES_SQL = with_fact(f"""SELECT order_line_id, order_id, customer_id, prod
        {_GEO_KEY_SQL}::VARCHAR AS geo_key, order_qty, unit_price, unit_price_discount,
        sales_amount, total_cost, gross_profit, is_discounted
 FROM sales_fact""")
+
+FACT_SALES_COLUMNS = ("order_line_id", "order_id", "customer_id", "product_id", "date",
+                      "order_year", "geo_key", "order_qty", "unit_price", "unit_price_discount",
+                      "sales_amount", "total_cost", "gross_profit", "is_discounted")
+
+_STAR_CTES = f""", fs AS (SELECT order_line_id, CAST(order_date AS DATE) AS date, product_id,
+                  {_GEO_KEY_SQL}::VARCHAR AS geo_key FROM sales_fact),
+ bounds AS (SELECT min(year(order_date)) AS lo, max(year(order_date)) AS hi FROM sales_fact),
+ dd AS (SELECT CAST(d AS DATE) AS date FROM bounds,
+        range(make_date(CAST(lo AS INTEGER), 1, 1), make_date(CAST(hi AS INTEGER), 12, 31)
+              + INTERVAL 1 DAY, INTERVAL 1 DAY) r(d)),
+ dp AS ({DIM_PRODUCT_SQL}),
+ dg AS (SELECT DISTINCT {_GEO_KEY_SQL}::VARCHAR AS geo_key, country_region, state_province,
+               territory_name FROM sales_fact)"""
+
+MATERIALIZE_STAR_SQL = with_fact(_STAR_CTES + """
+SELECT 'fact_sales' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM fs
+UNION ALL SELECT 'dim_date', CAST(count(*) AS BIGINT) FROM dd
+UNION ALL SELECT 'dim_product', CAST(count(*) AS BIGINT) FROM dp
+UNION ALL SELECT 'dim_geography', CAST(count(*) AS BIGINT) FROM dg""")
+
+RELATIONSHIP_CHECK_SQL = with_fact(_STAR_CTES + """,
+ checks AS (
+  SELECT 'dim_date' AS dimension,
+         (SELECT count(*) FROM (SELECT date FROM dd GROUP BY date HAVING count(*) > 1) x) AS d,
+         (SELECT count(*) FROM fs WHERE date NOT IN (SELECT date FROM dd)) AS o
+  UNION ALL SELECT 'dim_product',
+         (SELECT count(*) FROM (SELECT product_id FROM dp GROUP BY product_id
+                                HAVING count(*) > 1) x),
+         (SELECT count(*) FROM fs WHERE product_id NOT IN (SELECT product_id FROM dp))
+  UNION ALL SELECT 'dim_geography',
+         (SELECT count(*) FROM (SELECT geo_key FROM dg GROUP BY geo_key HAVING count(*) > 1) x),
+         (SELECT count(*) FROM fs WHERE geo_key NOT IN (SELECT geo_key FROM dg)))
+SELECT dimension, CAST(d AS BIGINT) AS duplicate_keys, CAST(o AS BIGINT) AS orphan_rows,
+       d = 0 AND o = 0 AS is_one_to_many
+FROM checks""")

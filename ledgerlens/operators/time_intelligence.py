@@ -221,3 +221,16 @@ SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(quarter(date) AS INTEGER)
        CAST(month(date) AS INTEGER) AS month, monthname(date) AS month_name,
        concat(year(date), '-Q', quarter(date)) AS year_quarter
 FROM days""")
+
+
+def daily_sales_by_territory(fact: DataFrame) -> DataFrame:
+    """Sales and fact rows per (order day, territory)."""
+    return (fact.groupBy(F.to_date("order_date").alias("order_day"), "territory_name")
+            .agg(F.sum("sales_amount").cast(AMOUNT).alias("total_sales"),
+                 F.count(F.lit(1)).cast("bigint").alias("line_count")))
+
+
+STREAM_DAILY_SALES_SQL = with_fact("""SELECT CAST(order_date AS DATE) AS order_day, territory_name,
+       CAST(sum(sales_amount) AS DECIMAL(38,6)) AS total_sales,
+       CAST(count(*) AS BIGINT) AS line_count
+FROM sales_fact GROUP BY 1, 2""")

@@ -15,8 +15,7 @@ from ..operators import time_intelligence as ti
 from ..operators.staging import current_headers, distinct_lines
 from ..sources import Sources, read_sources
 
-FACT_TABLES = ("order_header", "order_line", "product", "product_subcategory",
-               "product_category", "address", "state_province", "country_region", "territory")
+FACT_TABLES = fact.FACT_SOURCE_TABLES
 PRODUCT_TABLES = ("product", "product_subcategory", "product_category")
 ADDRESS_TABLES = ("address", "state_province", "country_region")
 VARIANT_TABLES = FACT_TABLES + ("customer_account",)

@@ -12,6 +12,7 @@ a local disk, HDFS or an object store. Written tables use two commit rules:
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,45 +95,51 @@ def delete_own(spark: SparkSession, path: str) -> None:
 
 
 # -- versioned tables ---------------------------------------------------------
+#
+# A version folder is named ``v=<number>-<token>``; the token is new for every
+# attempt, so a retried write never reuses a folder left by a stopped one.
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """All version numbers present under ``root``, committed or not."""
+def _version_number(name: str) -> int | None:
+    if not name.startswith("v="):
+        return None
+    head = name[2:].split("-", 1)[0]
+    return int(head) if head.isdigit() else None
+
+
+def version_folders(spark: SparkSession, root: str) -> list[tuple[int, str, bool]]:
+    """(number, folder, committed) of every version under ``root``, by number."""
     found = []
     for name in child_names(spark, root):
-        if name.startswith("v="):
-            try:
-                found.append(int(name[2:]))
-            except ValueError:
-                continue
+        number = _version_number(name)
+        if number is not None:
+            folder = f"{root}/{name}"
+            found.append((number, folder, is_committed(spark, folder)))
     return sorted(found)
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    return [v for v in versions(spark, root) if is_committed(spark, f"{root}/v={v}")]
-
-
-def latest_version_path(spark: SparkSession, root: str) -> str | None:
-    """Folder of the greatest committed version of a versioned table, or None."""
-    done = committed_versions(spark, root)
-    return f"{root}/v={done[-1]}" if done else None
+def latest_version_path(spark: SparkSession, root: str, below: int | None = None) -> str | None:
+    """Folder of the greatest committed version (optionally below a number), or None."""
+    done = [(n, f) for n, f, ok in version_folders(spark, root)
+            if ok and (below is None or n < below)]
+    return done[-1][1] if done else None
 
 
-def next_version_path(spark: SparkSession, root: str) -> str:
-    """Folder for a new version, above every existing one (even uncommitted)."""
-    present = versions(spark, root)
-    return f"{root}/v={(present[-1] + 1) if present else 1}"
+def committed_version(spark: SparkSession, root: str, number: int) -> str | None:
+    """Folder of committed version ``number``, if one exists."""
+    for n, folder, ok in version_folders(spark, root):
+        if n == number and ok:
+            return folder
+    return None
 
 
-def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` as the next version of the table at ``root``; return its folder."""
-    spark = df.sparkSession
-    target = next_version_path(spark, root)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    return target
+def new_version_path(spark: SparkSession, root: str, number: int | None = None) -> str:
+    """Folder for a new attempt at version ``number`` (default: above every existing one)."""
+    if number is None:
+        present = version_folders(spark, root)
+        number = present[-1][0] + 1 if present else 1
+    return f"{root}/v={number}-{uuid.uuid4().hex[:12]}"
 
 
 def new_run_id() -> str:
-    return uuid.uuid4().hex
+    """A time-ordered unique id for a run or load."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

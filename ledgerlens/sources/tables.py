@@ -103,21 +103,24 @@ def load_sources(spark: SparkSession, source_dir: str, quarantine_dir: str,
     """Read, schema-check and register the twelve extracts; quarantine NULL keys.
 
     Rows whose key (first column) is NULL are written to
-    ``<quarantine_dir>/<table>/run=<run_id>`` and left out of the registered temp view
-    ``<view_prefix><table>``; every other row passes unchanged. Returns one
-    row per table: ``table_name, rows_read, rows_rejected``.
+    ``<quarantine_dir>/<table>/run=<run_id>`` and left out of the registered
+    temp view ``<view_prefix><table>``; every other row passes unchanged.
+    Returns one row per table: ``table_name, rows_read, rows_rejected``.
+
+    All twelve counts come from one job (a union of per-table aggregates);
+    only tables that do have rejected rows are written to quarantine.
     """
     src = read_sources(spark, source_dir)
-    reports = []
-    for name in TABLE_NAMES:
-        df = src.table(name)
-        key = F.col(key_column(name))
-        rejected = df.where(key.isNull())
-        # The filter reaches the Parquet scan; with no NULL keys nothing is written.
-        rejected.write.mode("overwrite").parquet(f"{quarantine_dir}/{name}/run={run_id}")
-        df.where(key.isNotNull()).createOrReplaceTempView(f"{view_prefix}{name}")
-        reports.append(load_report_row(name, df))
-    report = reports[0]
-    for part in reports[1:]:
+    parts = [load_report_row(name, src.table(name)) for name in TABLE_NAMES]
+    report = parts[0]
+    for part in parts[1:]:
         report = report.unionByName(part)
-    return report
+    counts = report.collect()  # twelve rows
+    for row in counts:
+        df = src.table(row.table_name)
+        key = F.col(key_column(row.table_name))
+        if row.rows_rejected:
+            (df.where(key.isNull()).write.mode("overwrite")
+             .parquet(f"{quarantine_dir}/{row.table_name}/run={run_id}"))
+        df.where(key.isNotNull()).createOrReplaceTempView(f"{view_prefix}{row.table_name}")
+    return spark.createDataFrame(counts, report.schema)
