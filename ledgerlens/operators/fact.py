@@ -45,7 +45,7 @@ def order_lines(src: Sources) -> DataFrame:
     headers = current_headers(src.order_header, (
         "order_id", "order_date", "customer_id", "ship_to_address_id", "territory_id"))
     return (distinct_lines(src.order_line)
-            .join(headers, "order_id")
+            .join(headers.hint("shuffle_hash"), "order_id")
             .select("order_line_id", "order_id", "order_date", "customer_id",
                     "ship_to_address_id", "territory_id", "product_id", "order_qty",
                     "unit_price", "unit_price_discount", "line_total"))
@@ -131,10 +131,14 @@ def build_fact(src: Sources, geography: str = GEOGRAPHY_SHIP_TO, dedupe: str = "
     headers = headers.join(territories, "territory_id")
     headers = _header_geography(src, headers, geography, addresses)
 
-    lines = distinct_lines(src.order_line).select(
+    lines = distinct_lines(src.order_line, (
         "order_line_id", "order_id", "product_id", "order_qty", "unit_price",
-        "unit_price_discount", "line_total")
-    joined = lines.join(headers, "order_id").join(products, "product_id")
+        "unit_price_discount", "line_total"))
+    # Headers are the hashed build side: they are several times smaller than
+    # lines, both arrive partitioned on order_id, and the lines are streamed
+    # through without being sorted. This also keeps the line side from ever
+    # being broadcast on a low size estimate.
+    joined = lines.join(headers.hint("shuffle_hash"), "order_id").join(products, "product_id")
     return joined.select(*fact_columns(line_key, extra))
 
 

@@ -38,16 +38,21 @@ def current_headers(order_header: DataFrame,
             .select(F.col("order_id"), *[F.col(f"h.{c}").alias(c) for c in carried]))
 
 
-def distinct_lines(order_line: DataFrame) -> DataFrame:
+def distinct_lines(order_line: DataFrame, columns: tuple[str, ...] = LINE_COLUMNS) -> DataFrame:
     """One row per order_line_id, collapsing replayed exact copies.
 
+    Rows sharing an order_line_id are identical copies, so a distinct over
+    any column set that includes order_line_id keeps one row per line;
+    ``columns`` lets a caller shuffle only the columns it needs.
     Lines are hash-partitioned on order_id first: every consumer joins lines
     to their order, and the distinct step then needs no shuffle of its own
     (copies share an order_id), so lines cross the network once. Replays are
     rare, so a map-side pre-aggregation would save almost nothing. Unknown
     orders or products, odd discounts and late rows are all kept.
     """
-    return order_line.repartition("order_id").distinct()
+    keep = list(dict.fromkeys(["order_line_id", "order_id", *columns]))
+    ordered = [c for c in LINE_COLUMNS if c in keep]
+    return order_line.select(*ordered).repartition("order_id").distinct()
 
 
 MERGE_ORDER_HEADERS_SQL = """

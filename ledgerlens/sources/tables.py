@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import TABLE_NAMES, TABLE_SCHEMAS, key_column
+from .storage import file_listing
 
 
 class SchemaMismatch(ValueError):
@@ -28,14 +29,25 @@ def check_schema(table: str, found) -> None:
             f"{table}: declared {declared.simpleString()} but found {found.simpleString()}")
 
 
+# Listings of files whose footers already matched their declared schema in
+# this process; a changed, added or removed file changes the listing.
+_CHECKED: set[tuple] = set()
+
+
 def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     """Read one raw table from ``location``, failing on any schema difference.
 
     Only the footer schema is inspected up front; rows are read lazily, so
-    later column pruning and filters still reach the Parquet scan.
+    later column pruning and filters still reach the Parquet scan. Files
+    already checked (same paths, sizes and modification times) are read with
+    the declared schema directly, skipping a second footer inference.
     """
+    signature = (table, location, tuple(file_listing(spark, location)))
+    if signature in _CHECKED:
+        return spark.read.schema(TABLE_SCHEMAS[table]).parquet(location)
     df = spark.read.parquet(location)
     check_schema(table, df.schema)
+    _CHECKED.add(signature)
     return df
 
 
