@@ -210,11 +210,14 @@ def evaluate(fact: DataFrame, measures: Sequence[str] = MEASURES, by: Sequence[s
         if result is None:
             result = prior
         elif by:
-            cond = [result[b].eqNullSafe(prior[b]) for b in by]
-            result = (result.join(prior, cond, "full")
-                      .select(*[F.coalesce(result[b], prior[b]).alias(b) for b in by],
-                              *[result[c] for c in result.columns if c not in by],
-                              prior["sales_last_year"]))
+            # Both sides may share lineage with the calendar selection, so the
+            # join resolves columns through aliases rather than DataFrame handles.
+            cur, pri = result.alias("cur"), prior.alias("pri")
+            cond = [F.col(f"cur.{b}").eqNullSafe(F.col(f"pri.{b}")) for b in by]
+            result = (cur.join(pri, cond, "full")
+                      .select(*[F.coalesce(F.col(f"cur.{b}"), F.col(f"pri.{b}")).alias(b) for b in by],
+                              *[F.col(f"cur.{c}") for c in result.columns if c not in by],
+                              F.col("pri.sales_last_year")))
         else:
             result = result.unionByName(prior, allowMissingColumns=True).agg(
                 *[F.first(c, ignorenulls=True).alias(c) for c in (*sums, *distincts,
@@ -223,9 +226,11 @@ def evaluate(fact: DataFrame, measures: Sequence[str] = MEASURES, by: Sequence[s
     if all_periods:
         periods = selected.select(*by).distinct() if by else None
         if periods is not None:
-            cond = [periods[b].eqNullSafe(result[b]) for b in by]
-            result = periods.join(result, cond, "left").select(
-                *[periods[b] for b in by], *[result[c] for c in result.columns if c not in by])
+            per, res = periods.alias("per"), result.alias("res")
+            cond = [F.col(f"per.{b}").eqNullSafe(F.col(f"res.{b}")) for b in by]
+            result = per.join(res, cond, "left").select(
+                *[F.col(f"per.{b}") for b in by],
+                *[F.col(f"res.{c}") for c in result.columns if c not in by])
 
     for m in distincts:
         result = result.withColumn(m, F.coalesce(F.col(m), F.lit(0).cast("bigint")))
