@@ -6,9 +6,9 @@ import pandas as pd
 import pytest
 
 from compare import duck
+from ledgerlens.operators import approx as AP
 from ledgerlens.operators import fact as FA
 from ledgerlens.operators import quality as Q
-from ledgerlens.operators.approx import DISTINCT_RSD
 from ledgerlens.plans import reports as R
 
 EXACT_FACT = FA.with_fact("SELECT * FROM sales_fact")
@@ -23,29 +23,26 @@ def source(request, data_root):
 
 
 def _within(estimate, exact, bound):
-    return abs(estimate - exact) <= max(1.0, bound * exact)
+    return abs(estimate - exact) <= bound * exact
 
 
 def test_distinct_orders_by_month_within_bound(spark, source):
-    path, exact_fact = source
+    path, _ = source
     got = R.approx_orders_by_month(spark, path).toPandas()
-    ts = pd.to_datetime(exact_fact["order_date"])
-    exact = (exact_fact.assign(order_year=ts.dt.year, order_month=ts.dt.month)
-             .groupby(["order_year", "order_month"])["order_id"].nunique())
+    exact = {(r[0], r[1]): r[2] for r in duck(path).execute(AP.APPROX_ORDERS_BY_MONTH_SQL).fetchall()}
     assert len(got) == len(exact)
     for r in got.itertuples():
-        assert _within(r.approx_order_count, exact[(r.order_year, r.order_month)], 5 * DISTINCT_RSD)
+        assert _within(r.approx_order_count, exact[(r.order_year, r.order_month)], 5 * AP.DISTINCT_RSD)
 
 
 def test_distinct_customers_by_territory_within_bound(spark, source):
-    path, exact_fact = source
+    path, _ = source
     got = R.approx_customers_by_territory(spark, path).toPandas()
-    exact = exact_fact.groupby("territory_name", dropna=False)["customer_id"].nunique()
-    assert len(got) == len(exact)
-    lookup = {(None if pd.isna(k) else k): v for k, v in exact.items()}
+    lookup = dict(duck(path).execute(AP.APPROX_CUSTOMERS_BY_TERRITORY_SQL).fetchall())
+    assert len(got) == len(lookup)
     for r in got.itertuples():
         key = None if pd.isna(r.territory_name) else r.territory_name
-        assert _within(r.approx_customer_count, lookup[key], 5 * DISTINCT_RSD)
+        assert _within(r.approx_customer_count, lookup[key], 5 * AP.DISTINCT_RSD)
 
 
 def test_margin_percentiles_within_rank_bound(spark, source):
