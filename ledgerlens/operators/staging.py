@@ -44,15 +44,17 @@ def distinct_lines(order_line: DataFrame, columns: tuple[str, ...] = LINE_COLUMN
     Rows sharing an order_line_id are identical copies, so a distinct over
     any column set that includes order_line_id keeps one row per line;
     ``columns`` lets a caller shuffle only the columns it needs.
-    Lines are hash-partitioned on order_id first: every consumer joins lines
-    to their order, and the distinct step then needs no shuffle of its own
-    (copies share an order_id), so lines cross the network once. Replays are
-    rare, so a map-side pre-aggregation would save almost nothing. Unknown
-    orders or products, odd discounts and late rows are all kept.
+    Copies collapse map-side first (partial aggregation), so even a line
+    replayed into a large share of the input costs one row per task, and the
+    shuffle is keyed by the line itself, which spreads evenly. The join to
+    the order that follows shuffles on order_id on its own, where adaptive
+    execution can split an order holding a large share of the lines; keying
+    this step by order_id instead would put such an order into one task.
+    Unknown orders or products, odd discounts and late rows are all kept.
     """
     keep = list(dict.fromkeys(["order_line_id", "order_id", *columns]))
     ordered = [c for c in LINE_COLUMNS if c in keep]
-    return order_line.select(*ordered).repartition("order_id").distinct()
+    return order_line.select(*ordered).distinct()
 
 
 MERGE_ORDER_HEADERS_SQL = """
