@@ -14,8 +14,9 @@ from ..functions import safe_divide
 from ..schemas import AMOUNT
 from ..sources import Sources
 from . import dimensions as dims
-from .fact import with_fact
+from .fact import CURRENT_HEADER_CTE, with_fact
 from .measures import average_order_value, gross_profit, profit_margin, profitability
+from .staging import current_headers
 
 
 def total_cost_by_category(fact: DataFrame) -> DataFrame:
@@ -169,6 +170,31 @@ def price_realization(fact: DataFrame, src: Sources) -> DataFrame:
             .withColumn("realization", safe_divide("total_sales", "list_value")))
 
 
+
+def ship_lead_time(src: Sources) -> DataFrame:
+    """Fulfilment per territory and order month: days from order to shipment, late shipments.
+
+    Reads only five header columns and the territory names. The current
+    revision of each order counts; days are whole calendar days between the
+    order and ship dates. Orders not yet shipped count in ``order_count`` but
+    in none of the shipment figures; an unknown territory is its own NULL
+    group. One partial aggregation per group, so a territory holding most
+    orders costs no more than a small one.
+    """
+    headers = current_headers(src.order_header,
+                              ("order_id", "order_date", "due_date", "ship_date", "territory_id"))
+    days = F.datediff(F.to_date("ship_date"), F.to_date("order_date"))
+    shipped = F.col("ship_date").isNotNull()
+    return (headers.join(dims.clean_territory(src), "territory_id", "left")
+            .groupBy("territory_name", F.year("order_date").alias("order_year"),
+                     F.month("order_date").alias("order_month"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("order_count"),
+                 F.count_if(shipped).cast("bigint").alias("shipped_count"),
+                 F.avg(days).alias("avg_days_to_ship"),
+                 F.max(days).cast("int").alias("max_days_to_ship"),
+                 F.count_if(shipped & (F.col("ship_date") > F.col("due_date")))
+                 .cast("bigint").alias("late_shipments")))
+
 # -- reference SQL (DuckDB dialect) -------------------------------------------
 
 TOTAL_COST_SQL = with_fact("""SELECT product_category,
@@ -326,3 +352,16 @@ SELECT f.product_category,
                  / CAST(sum(f.order_qty * lp.list_price) AS DOUBLE) END AS realization
 FROM sales_fact f LEFT JOIN lp ON f.product_id = lp.product_id
 GROUP BY f.product_category""")
+
+SHIP_LEAD_TIME_SQL = f"""WITH {CURRENT_HEADER_CTE}, {dims.CLEAN_TERRITORY_CTE}
+SELECT t.territory_name,
+       CAST(year(h.order_date) AS INTEGER) AS order_year,
+       CAST(month(h.order_date) AS INTEGER) AS order_month,
+       CAST(count(*) AS BIGINT) AS order_count,
+       CAST(count(h.ship_date) AS BIGINT) AS shipped_count,
+       avg(date_diff('day', CAST(h.order_date AS DATE), CAST(h.ship_date AS DATE))) AS avg_days_to_ship,
+       CAST(max(date_diff('day', CAST(h.order_date AS DATE), CAST(h.ship_date AS DATE))) AS INTEGER)
+           AS max_days_to_ship,
+       CAST(count(*) FILTER (WHERE h.ship_date > h.due_date) AS BIGINT) AS late_shipments
+FROM current_header h LEFT JOIN clean_territory t ON h.territory_id = t.territory_id
+GROUP BY 1, 2, 3"""

@@ -161,6 +161,11 @@ def late_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.late_line_report(_src(spark, source_dir, ("order_header", "order_line")))
 
 
+def ship_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from order to shipment and late shipments per territory and order month."""
+    return analyses.ship_lead_time(_src(spark, source_dir, ("order_header", "territory")))
+
+
 # -- measures ------------------------------------------------------------------
 
 def total_sales(spark: SparkSession, source_dir: str) -> DataFrame:

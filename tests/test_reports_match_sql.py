@@ -42,6 +42,7 @@ CASES = [
     (R.orders_without_lines, Q.ORDERS_WITHOUT_LINES_SQL),
     (R.order_status_summary, Q.ORDER_STATUS_SUMMARY_SQL),
     (R.late_line_report, Q.LATE_LINE_REPORT_SQL),
+    (R.ship_lead_time, A.SHIP_LEAD_TIME_SQL),
     (R.total_sales, TI.TOTAL_SALES_SQL),
     (R.total_cost, A.TOTAL_COST_SQL),
     (R.gross_profit, A.GROSS_PROFIT_SQL),
