@@ -87,13 +87,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created in the same run (staging only)."""
-    fs, hpath = _path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 # -- versioned tables ---------------------------------------------------------
 #
 # A version folder is named ``v=<number>-<token>``; the token is new for every
