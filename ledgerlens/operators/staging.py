@@ -41,20 +41,24 @@ def current_headers(order_header: DataFrame,
 def distinct_lines(order_line: DataFrame, columns: tuple[str, ...] = LINE_COLUMNS) -> DataFrame:
     """One row per order_line_id, collapsing replayed exact copies.
 
-    Rows sharing an order_line_id are identical copies, so a distinct over
-    any column set that includes order_line_id keeps one row per line;
-    ``columns`` lets a caller shuffle only the columns it needs.
+    Rows sharing an order_line_id are identical copies, so grouping by the
+    id and taking ``max`` of every other column returns the line itself.
+    Written this way, Spark prunes the aggregates a caller never reads, so a
+    report that needs three line columns scans three (a plain distinct would
+    read them all). ``columns`` limits the carried columns further.
     Copies collapse map-side first (partial aggregation), so even a line
     replayed into a large share of the input costs one row per task, and the
-    shuffle is keyed by the line itself, which spreads evenly. The join to
-    the order that follows shuffles on order_id on its own, where adaptive
+    shuffle is keyed by the line id, which spreads evenly. The join to the
+    order that follows shuffles on order_id on its own, where adaptive
     execution can split an order holding a large share of the lines; keying
     this step by order_id instead would put such an order into one task.
     Unknown orders or products, odd discounts and late rows are all kept.
     """
-    keep = list(dict.fromkeys(["order_line_id", "order_id", *columns]))
+    keep = set(["order_line_id", "order_id", *columns])
     ordered = [c for c in LINE_COLUMNS if c in keep]
-    return order_line.select(*ordered).distinct()
+    return (order_line.groupBy("order_line_id")
+            .agg(*[F.max(c).alias(c) for c in ordered if c != "order_line_id"])
+            .select(*ordered))
 
 
 MERGE_ORDER_HEADERS_SQL = """

@@ -34,10 +34,12 @@ def _formatted(df) -> str:
 
 def test_report_reads_only_the_columns_it_needs(spark, path):
     plan = _formatted(R.category_profitability(spark, path))
-    # The fact carries every line column but never the write time, and only
-    # the header columns it joins or reports on.
+    # Only the line columns the report uses (through the de-duplication), and
+    # only the header columns it joins on.
     lines = _read_schema(plan, "order_line")
-    assert "order_line_id" in lines and "modified_date" not in lines
+    assert {"order_line_id", "order_id", "product_id", "order_qty", "line_total"} <= lines
+    assert not lines & {"modified_date", "unit_price", "unit_price_discount",
+                        "carrier_tracking_number"}
     headers = _read_schema(plan, "order_header")
     assert "order_id" in headers
     assert not headers & {"status", "online_order", "due_date", "ship_date", "modified_date"}
@@ -47,14 +49,13 @@ def test_line_dedupe_is_partial_and_keyed_by_the_line(spark, path):
     df = R.sales_fact(spark, path)
     df.collect()
     plan = _plan(df)
-    # The exchange under the line de-duplication is keyed by the whole line
-    # (order_line_id among its keys), never by order_id alone.
+    # The exchange under the line de-duplication is keyed by the line id,
+    # never by order_id, and no repartition by order precedes it.
     keyed = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
-    line_keys = [k for k in keyed if "order_line_id" in k]
-    assert line_keys, keyed
+    assert any(k.startswith("order_line_id") for k in keyed), keyed
     assert "REPARTITION_BY_COL" not in plan
-    # Copies collapse map-side: a partial aggregate sits below that exchange.
-    assert re.search(r"HashAggregate\(keys=\[[^\]]*order_line_id[^\]]*\], functions=\[\]", plan)
+    # Copies collapse map-side in a hash aggregate below that exchange.
+    assert re.search(r"HashAggregate\(keys=\[order_line_id#\d+L\], functions=\[partial_max", plan)
 
 
 def test_grouped_reports_aggregate_map_side(spark, path):
