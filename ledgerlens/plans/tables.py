@@ -126,6 +126,17 @@ def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     return spark.read.parquet(fact_path).select(*FACT_COLUMNS)
 
 
+def read_fact_years(spark: SparkSession, fact_path: str, years: list[int]) -> DataFrame:
+    """The written fact restricted to some order years, reading only their partitions.
+
+    The filter is on the partition column itself, so the scan lists and reads
+    just those year folders; a filter on ``year(order_date)`` would read them all.
+    """
+    return (spark.read.parquet(fact_path)
+            .where(F.col(PARTITION_COLUMN).isin(list(years)))
+            .select(*FACT_COLUMNS))
+
+
 # -- views ----------------------------------------------------------------------
 
 def ensure_namespace(spark: SparkSession, name: str) -> None:

@@ -116,7 +116,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, dims: Sour
     rebuilt = fact.sales_fact(src).where(F.year("order_date").isin(years))
     tables.write_fact_partitions(rebuilt, targets.fact)
     if with_daily:
-        written = tables.read_fact(spark, targets.fact).where(F.year("order_date").isin(years))
+        written = tables.read_fact_years(spark, targets.fact, years)
         daily = time_intelligence.daily_sales_by_territory(written)
         (daily.withColumn("order_year", F.year("order_day"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

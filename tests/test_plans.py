@@ -4,6 +4,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.plans import reports as R
 
@@ -67,3 +68,23 @@ def test_grouped_reports_aggregate_map_side(spark, path):
 def test_top_k_per_group_limits_before_the_shuffle(spark, path):
     plan = _formatted(R.top_products_per_category(spark, path))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_fact_read_for_some_years_prunes_partitions(spark, path, scratch):
+    from ledgerlens.operators import fact as FA
+    from ledgerlens.plans import tables
+    from ledgerlens.sources import read_sources
+
+    fact_path = f"{scratch}/fact"
+    tables.write_fact_partitions(
+        FA.sales_fact(read_sources(spark, path, FA.FACT_SOURCE_TABLES)), fact_path)
+    years = sorted(r.y for r in spark.read.parquet(fact_path)
+                   .select(F.col("order_year").alias("y")).distinct().collect())
+    assert len(years) >= 2
+    some = tables.read_fact_years(spark, fact_path, years[:1])
+    plan = _formatted(some)
+    # The year filter reaches the scan as a partition filter, not a row filter.
+    assert re.search(r"PartitionFilters: \[.*order_year", plan)
+    want = tables.read_fact(spark, fact_path).where(F.year("order_date") == years[0])
+    assert some.count() == want.count() > 0
+    assert some.exceptAll(want).isEmpty() and want.exceptAll(some).isEmpty()
