@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (decontamination, language_id, piece_codec, quality_votes, texts, topk_search, toxicity,
-                            url_filter, warc)
+from ledgerlens.llm import (decontamination, jaccard_join, language_id, passages, piece_codec, quality_votes, texts,
+                            topk_search, toxicity, url_filter, warc)
 from ledgerlens.llm.storage import new_folder
 
 #: Labelled texts a classifier learns from, for each label value.
@@ -114,10 +114,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Passages of every document that an earlier document holds too."""
-    raise NotImplementedError
+    """Passages of every document that a document with a smaller id holds too."""
+    return passages.find_passages(table(spark, folder, "documents"))
 
 
 def near_duplicate_links(spark: SparkSession, folder: str) -> DataFrame:
-    """The near-duplicate class of every document and its number of links."""
-    raise NotImplementedError
+    """The near-duplicate class of every document and how many documents it is similar to."""
+    return jaccard_join.join_near_duplicates(table(spark, folder, "documents"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,3 +82,44 @@ class WordValues:
             self._values[start:start + len(new)] = values
         find = self._index.__getitem__
         return [np.fromiter(map(find, words), np.int32, len(words)) for words in words_of_texts], self._values
+
+
+def word_hashes(words: list[str]) -> np.ndarray:
+    """A 64-bit hash of each word in lower case."""
+    return np.fromiter((xxhash.xxh3_64_intdigest(w.lower()) for w in words), np.uint64, len(words))
+
+
+def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of every run of ``size`` words; of all words together if there are fewer."""
+    size = min(size, len(words))
+    if not size:
+        return np.zeros(0, np.uint64)
+    n = len(words) - size + 1
+    out = np.zeros(n, np.uint64)
+    for i in range(size):
+        out = (out ^ words[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(32)
+    return out
+
+
+def sorted_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The groups of rows with equal ``keys`` of a partition sorted by them, one at a time.
+
+    Cheaper than a grouped function where most groups have a few rows.
+    """
+    rest: pd.DataFrame | None = None
+    for batch in batches:
+        if rest is not None:
+            batch = pd.concat([rest, batch], ignore_index=True)
+        if not len(batch):
+            continue
+        differs = np.zeros(len(batch) - 1, bool)
+        for key in keys:
+            column = batch[key].to_numpy()
+            differs |= column[1:] != column[:-1]
+        starts = np.concatenate([[0], np.flatnonzero(differs) + 1])
+        for start, end in zip(starts[:-1], starts[1:]):
+            yield batch.iloc[start:end]
+        rest = batch.iloc[starts[-1]:]
+    if rest is not None:
+        yield rest

@@ -21,11 +21,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -192,18 +193,37 @@ def _probability(worst: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(max(w[0], 0.0)), float(w[1])
 
 
+def _scores(texts: Sequence[str | None], model: ToxicityModel, table: WordValues) -> np.ndarray:
+    worst = []
+    for chunk in in_chunks(texts):
+        indexes, values = table.lookup([words_of(t) for t in chunk])
+        worst += [values[i].max() if len(i) else -3.0 for i in indexes]
+    return 1 / (1 + np.exp(-(model.slope * np.clip(np.array(worst, np.float64), -3, 3) + model.shift)))
+
+
+def _word_margins(model: ToxicityModel) -> WordValues:
+    return WordValues(lambda new: margins(new, model.triples, model.offset))
+
+
 def score_texts(texts: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``score`` (0 to 1, higher: more likely toxic) of every text."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = WordValues(lambda new: margins(new, model.triples, model.offset))
+        table = _word_margins(model)
         for batch in batches:
-            worst = []
-            for chunk in in_chunks(batch[text]):
-                indexes, values = table.lookup([words_of(t) for t in chunk])
-                worst += [values[i].max() if len(i) else -3.0 for i in indexes]
-            z = model.slope * np.clip(np.array(worst, np.float64), -3, 3) + model.shift
-            yield pd.DataFrame({key: batch[key], "score": 1 / (1 + np.exp(-z))})
+            yield pd.DataFrame({key: batch[key], "score": _scores(batch[text], model, table)})
 
     schema = StructType([texts.schema[key], StructField("score", DoubleType())])
     return texts.select(key, text).mapInPandas(run, schema)
+
+
+def drop_toxic(texts: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.5) -> DataFrame:
+    """The rows that score below ``threshold``, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _word_margins(model)
+        for batch in batches:
+            column = batch.column(batch.schema.get_field_index(text))
+            yield batch.filter(pa.array(_scores(column.to_pylist(), model, table) < threshold))
+
+    return texts.mapInArrow(run, texts.schema)
