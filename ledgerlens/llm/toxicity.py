@@ -146,6 +146,27 @@ def _fit_machine(words: list[str], toxic: np.ndarray, landmarks: list[str]) -> t
     return triples, float(machine[-1])
 
 
+def _parts(word: str, size: int = 4) -> list[str]:
+    word = word if word.isalpha() else "".join(filter(str.isalpha, word))
+    return [word[i:i + size] for i in range(len(word) - size + 1)]
+
+
+def _first_guess(bags: list[list[str]], toxic: np.ndarray) -> list[str]:
+    """For each toxic text the word with the four letters that most sets toxic texts apart; none if
+    no other toxic text has them."""
+    worth: Counter = Counter()
+    costs = max(2.0, 5 * toxic.sum() / max((~toxic).sum(), 1))
+    for bag, bad in zip(bags, toxic):
+        for part in {part for word in bag for part in _parts(word)}:
+            worth[part] += 1 if bad else -costs
+    guesses = []
+    for bag in (bag for bag, bad in zip(bags, toxic) if bad):
+        best, word = max(((max((worth[part] for part in _parts(w)), default=0), w) for w in bag), default=(0, ""))
+        if best >= 2:
+            guesses.append(word)
+    return guesses
+
+
 def fit(sample: DataFrame, landmarks: int = 300, rounds: int = 2) -> ToxicityModel:
     """Learn from a bounded sample with columns text and label (1: toxic)."""
     rows = sample.select("text", F.col("label").cast("int").alias("label")).distinct().toPandas()
@@ -153,15 +174,10 @@ def fit(sample: DataFrame, landmarks: int = 300, rounds: int = 2) -> ToxicityMod
     toxic = rows["label"].to_numpy() == 1
     if not len(rows) or toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros(SYMBOLS ** 3, np.float32), 0.0, 0.0, -np.inf)
-    harmful, harmless = Counter(), Counter()
-    for bag, bad in zip(bags, toxic):
-        (harmful if bad else harmless).update(bag)
+    harmless = Counter(word for bag, bad in zip(bags, toxic) if not bad for word in bag)
     common = sorted(harmless, key=lambda w: (-harmless[w], w))
     harmless_words = common[:2500] + common[2500::max(1, len(common) // 2500)]
-    # First guess at the words that speak for toxic texts: the most frequent that harmless texts lack.
-    share = toxic.sum() / max((~toxic).sum(), 1)
-    speaking = [max(bag, key=lambda w: (harmful[w] - 5 * share * harmless[w], w), default="")
-                for bag, bad in zip(bags, toxic) if bad]
+    speaking = _first_guess(bags, toxic)
     for _ in range(rounds):
         insults = sorted({w for w in speaking if w and not harmless[w]})
         if not insults:
@@ -173,7 +189,7 @@ def fit(sample: DataFrame, landmarks: int = 300, rounds: int = 2) -> ToxicityMod
         table = WordValues(lambda new: margins(new, triples, offset), limit=10 ** 9)
         indexes, values = table.lookup(bags)
         worst = np.array([values[i].max() if len(i) else -1.0 for i in indexes])
-        speaking = [bag[int(values[i].argmax())] for bag, i, bad in zip(bags, indexes, toxic) if bad and bag]
+        speaking = [bag[int(values[i].argmax())] for bag, i, bad, w in zip(bags, indexes, toxic, worst) if bad and w > 0]
         # The harmless words that look most like insults join the examples.
         confusing = [bag[int(values[i].argmax())] for bag, i, bad in zip(bags, indexes, toxic) if not bad and bag]
         harmless_words = sorted(set(harmless_words) | set(confusing))
