@@ -152,8 +152,8 @@ def _parts(word: str, size: int = 4) -> list[str]:
 
 
 def _first_guess(bags: list[list[str]], toxic: np.ndarray) -> list[str]:
-    """For each toxic text the word with the four letters that most sets toxic texts apart; none if
-    no other toxic text has them."""
+    """For each toxic text the word with the four letters that most sets toxic texts apart; none if fewer
+    than one toxic text in fifty has them."""
     worth: Counter = Counter()
     costs = max(2.0, 5 * toxic.sum() / max((~toxic).sum(), 1))
     for bag, bad in zip(bags, toxic):
@@ -162,7 +162,7 @@ def _first_guess(bags: list[list[str]], toxic: np.ndarray) -> list[str]:
     guesses = []
     for bag in (bag for bag, bad in zip(bags, toxic) if bad):
         best, word = max(((max((worth[part] for part in _parts(w)), default=0), w) for w in bag), default=(0, ""))
-        if best >= 2:
+        if best >= max(2.0, 0.02 * toxic.sum()):
             guesses.append(word)
     return guesses
 
