@@ -32,12 +32,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.bloom import may_be_in
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.storage import stored
 from ledgerlens.llm.texts import WordValues, gram_hashes, in_chunks, sorted_groups, word_hashes
 
 BANDS, ROWS = 20, 4
 TILE = 256
+FILTER_BLOCKS = 1 << 16  # half a megabyte
 STEP = 16  # MinHash values compared at a time
 TILE_KEY = ["band", "bucket", "part_a", "part_b"]
 
@@ -207,8 +209,11 @@ def join_near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "tex
     classes = stored(sketches.join(copies, ["set_hash", "id"]).dropDuplicates(["id"]), "classes")
     tiles = _tiles(classes).join(classes.select("id", "bands"), "id")
     candidates = stored(_pruned(tiles, threshold, tolerance), "candidates")
+    # The filter keeps most other texts out of the shuffle that the join needs.
+    wanted = candidates.select("id").distinct()
     words = (texts.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-             .join(candidates.select("id").distinct(), "id").dropDuplicates(["id"]))
+             .where(may_be_in(["id"], wanted, ["id"], FILTER_BLOCKS))
+             .join(wanted, "id").dropDuplicates(["id"]))
     links = stored(_verified(candidates.join(words, "id").join(classes.select("id", "copies"), "id"),
                              size, threshold), "links")
     roots = connected_components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))

@@ -5,10 +5,9 @@ and every path that starts so, and the longest rule that fits decides. A URL can
 therefore only be met by a pair of one of its host's endings and one of its path's
 beginnings, of the lengths that occur in the rules.
 
-The rules' pairs are hashed into a Bloom filter whose blocks are 64-bit words: a
-pair sets ``BITS`` bits in a single block. ``blocks`` bounds its size however long
-the list of rules is. Each URL tests its pairs there; those that pass are joined
-with the rules on their exact text, which removes the filter's false positives.
+The rules' pairs are hashed into a blocked Bloom filter; ``blocks`` bounds its size
+however long the list of rules is. Each URL tests its pairs there; those that pass are
+joined with the rules on their exact text, which removes the filter's false positives.
 
 Defined results: a URL that is NULL or has no ``://`` has an empty host and path
 and fits no rule. Of equal rules ``allow`` wins over ``block``; rules with a NULL
@@ -21,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BITS = 5
+from ledgerlens.llm.bloom import may_be_in
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -33,33 +33,6 @@ def split_url(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), UPPER, LOWER), part(2)
 
 
-def _block(host: Column, path: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(host, path), F.lit(blocks)).cast("int")
-
-
-def _mask(host: Column, path: Column) -> Column:
-    """The pair's bits within its block."""
-    draw = F.xxhash64(path, host, F.lit(1))
-    bits = [F.call_function("shiftleft", F.lit(1).cast("long"),
-                            F.shiftrightunsigned(draw, 6 * i).bitwiseAND(F.lit(63)).cast("int"))
-            for i in range(BITS)]
-    mask = bits[0]
-    for bit in bits[1:]:
-        mask = mask.bitwiseOR(bit)
-    return mask
-
-
-def bloom_filter(rules: DataFrame, blocks: int) -> DataFrame:
-    """One row: the filter's blocks in order, and the lengths of the rules' paths."""
-    marked = rules.groupBy(_block(F.col("host"), F.col("path"), blocks).cast("long").alias("id")).agg(
-        F.bit_or(_mask(F.col("host"), F.col("path"))).alias("bits"), F.collect_set(F.length("path")).alias("lengths"))
-    every = rules.sparkSession.range(blocks).join(marked, "id", "left")
-    return every.agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))),
-                    lambda b: b["bits"]).alias("blocks"),
-        F.array_distinct(F.flatten(F.collect_list("lengths"))).alias("lengths"))
-
-
 def judge_urls(urls: DataFrame, rules: DataFrame, key: str = "page_id", url: str = "url",
                default: str = "allow", blocks: int = 4096) -> DataFrame:
     """``key``, ``host``, ``path``, ``rule`` (host and path as one text, else NULL) and ``verdict``.
@@ -68,7 +41,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, key: str = "page_id", url: str
     """
     rules = (rules.where("host is not null and path is not null").groupBy("host", "path")
              .agg(F.min("verdict").alias("verdict")))
-    bloom = bloom_filter(rules, blocks)
+    lengths = rules.agg(F.collect_set(F.length("path")))  # bounded by the longest path
     host, path = split_url(F.col(url))
     parsed = urls.select(key, host.alias("host"), path.alias("path"))
 
@@ -76,13 +49,11 @@ def judge_urls(urls: DataFrame, rules: DataFrame, key: str = "page_id", url: str
     pairs = (parsed.groupBy("host", "path").agg(F.lit(1).alias("one"))
              .withColumn("endings", F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(
                  F.slice(labels, i, F.size(labels)), ".")))
-             .select("host", "path", "endings", F.explode(bloom.select("lengths").scalar()).alias("length"))
+             .select("host", "path", "endings", F.explode(lengths.scalar()).alias("length"))
              .where(F.col("length") <= F.length("path"))
              .select("host", "path", F.explode("endings").alias("rule_host"),
                      F.substring("path", F.lit(1), F.col("length")).alias("rule_path")))
-    mask = _mask(F.col("rule_host"), F.col("rule_path"))
-    block = _block(F.col("rule_host"), F.col("rule_path"), blocks)
-    possible = pairs.where(F.get(bloom.select("blocks").scalar(), block).bitwiseAND(mask) == mask)
+    possible = pairs.where(may_be_in(["rule_host", "rule_path"], rules, ["host", "path"], blocks))
     exact = rules.select(F.col("host").alias("rule_host"), F.col("path").alias("rule_path"), "verdict")
     rule = F.concat("rule_host", "rule_path")
     found = (possible.join(exact, ["rule_host", "rule_path"])
