@@ -38,7 +38,7 @@ from ledgerlens.llm.storage import stored
 from ledgerlens.llm.texts import WordValues, gram_hashes, in_chunks, sorted_groups, word_hashes
 
 BANDS, ROWS = 20, 4
-TILE = 256
+TILE = 512
 FILTER_BLOCKS = 1 << 16  # half a megabyte
 STEP = 16  # MinHash values compared at a time
 TILE_KEY = ["band", "bucket", "part_a", "part_b"]
