@@ -35,6 +35,14 @@ FACT_SOURCE_TABLES = ("order_header", "order_line", "product", "product_subcateg
                       "product_category", "address", "state_province", "country_region",
                       "territory")
 
+#: Columns and types of the final fact.
+FACT_SCHEMA = (
+    "order_line_id bigint, order_id bigint, order_date timestamp_ntz, customer_id bigint, product_id bigint, "
+    "state_province string, country_region string, territory_name string, product_name string, color string, "
+    "product_category string, product_subcategory string, order_qty int, unit_price decimal(19,4), "
+    "unit_price_discount decimal(19,4), sales_amount decimal(38,6), standard_cost decimal(19,4), "
+    "total_cost decimal(38,6), gross_profit decimal(38,6), is_discounted string")
+
 GEOGRAPHY_SHIP_TO = "ship_to"
 GEOGRAPHY_ALL_ADDRESSES = "all"
 GEOGRAPHY_HOME_ADDRESS = "home"
@@ -45,7 +53,7 @@ def order_lines(src: Sources) -> DataFrame:
     headers = current_headers(src.order_header, (
         "order_id", "order_date", "customer_id", "ship_to_address_id", "territory_id"))
     return (distinct_lines(src.order_line)
-            .join(headers.hint("shuffle_hash"), "order_id")
+            .join(headers, "order_id")
             .select("order_line_id", "order_id", "order_date", "customer_id",
                     "ship_to_address_id", "territory_id", "product_id", "order_qty",
                     "unit_price", "unit_price_discount", "line_total"))
@@ -134,11 +142,8 @@ def build_fact(src: Sources, geography: str = GEOGRAPHY_SHIP_TO, dedupe: str = "
     lines = distinct_lines(src.order_line, (
         "order_line_id", "order_id", "product_id", "order_qty", "unit_price",
         "unit_price_discount", "line_total"))
-    # Headers are the hashed build side: they are several times smaller than
-    # lines, both arrive partitioned on order_id, and the lines are streamed
-    # through without being sorted. This also keeps the line side from ever
-    # being broadcast on a low size estimate.
-    joined = lines.join(headers.hint("shuffle_hash"), "order_id").join(products, "product_id")
+    # No hint: adaptive execution picks a join that can spill and splits hot orders.
+    joined = lines.join(headers, "order_id").join(products, "product_id")
     return joined.select(*fact_columns(line_key, extra))
 
 

@@ -31,11 +31,9 @@ def current_headers(order_header: DataFrame,
     and applying it again to its own output changes nothing.
     """
     carried = [c for c in columns if c != "order_id"]
-    row = F.struct(*[F.col(c) for c in carried])
     return (order_header
             .groupBy("order_id")
-            .agg(F.max_by(row, F.col("revision_number")).alias("h"))
-            .select(F.col("order_id"), *[F.col(f"h.{c}").alias(c) for c in carried]))
+            .agg(*[F.max_by(c, "revision_number").alias(c) for c in carried]))
 
 
 def distinct_lines(order_line: DataFrame, columns: tuple[str, ...] = LINE_COLUMNS) -> DataFrame:

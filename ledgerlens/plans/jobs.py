@@ -24,7 +24,6 @@ from . import tables
 
 ANALYTICS = "analytics"
 VIEW_NAMES = ("sales_dates", "product_hierarchy", "sales_fact")
-FACT_INPUT_TABLES = ("order_header", "order_line")
 
 
 def _paths(spark: SparkSession, source_dir: str) -> dict[str, str]:
@@ -45,7 +44,7 @@ def _paths(spark: SparkSession, source_dir: str) -> dict[str, str]:
 # -- applied-input log ----------------------------------------------------------
 
 def input_listing(spark: SparkSession, source_dir: str,
-                  names: tuple[str, ...] = FACT_INPUT_TABLES) -> list[tuple[str, str, int, int]]:
+                  names: tuple[str, ...] = fact.FACT_SOURCE_TABLES) -> list[tuple[str, str, int, int]]:
     """(table, file, length, modified) of every data file of the named tables."""
     listing = []
     for name in names:
@@ -89,8 +88,9 @@ def refresh_sales_fact(spark: SparkSession, source_dir: str, fact_path: str,
                        state_root: str) -> list[int]:
     """Rewrite only the order years touched by input files added since the last build.
 
-    New files of order_header and order_line are found against the recorded
-    listing. The touched orders are those named by their rows; the touched
+    New files are found against the recorded listing. A new file of a product,
+    address or territory table can change any line, so it rebuilds all years.
+    Otherwise only orders count. The touched orders are those named by their rows; the touched
     years are every order year any revision of those orders has, so an order
     moved to another year is rewritten in both. Those years are recomputed
     from the whole current input, which equals a full rebuild restricted to
@@ -104,6 +104,10 @@ def refresh_sales_fact(spark: SparkSession, source_dir: str, fact_path: str,
     if not fresh:
         return []
     src = read_sources(spark, source_dir, fact.FACT_SOURCE_TABLES)
+    if any(table not in ("order_header", "order_line") for table, *_ in fresh):
+        tables.write_fact_partitions(fact.sales_fact(src), fact_path)
+        record_applied(spark, state_root, listing)
+        return tables.fact_years(spark, fact_path)
     touched = None
     for name, column in (("order_header", "order_id"), ("order_line", "order_id")):
         files = [path for table, path, _, _ in fresh if table == name]
@@ -116,7 +120,7 @@ def refresh_sales_fact(spark: SparkSession, source_dir: str, fact_path: str,
                                  .select(F.year("order_date").alias("y")).distinct().collect()))
     if years:
         rebuilt = fact.sales_fact(src).where(F.year("order_date").isin(years))
-        tables.write_fact_partitions(rebuilt, fact_path)
+        tables.write_fact_partitions(rebuilt, fact_path, years)
     record_applied(spark, state_root, listing)
     return years
 
@@ -166,9 +170,11 @@ def materialize_star(spark: SparkSession, src: Sources, star_root: str) -> DataF
     """
     shared_dir(spark)
     fact_rows = fact.sales_fact(src).checkpoint()
-    snapshot = tables.write_snapshot(star.star_schema(src, fact_rows), star_root,
-                                     partition_by={"fact_sales": "order_year"})
-    written = {name: spark.read.parquet(f"{snapshot}/{name}") for name in star.STAR_TABLES}
+    parts = star.star_schema(src, fact_rows)
+    snapshot = tables.write_snapshot(parts, star_root, partition_by={"fact_sales": "order_year"})
+    # The schema is given, because a star without fact rows has no file to take it from.
+    written = {name: spark.read.schema(parts[name].schema).parquet(f"{snapshot}/{name}")
+               for name in star.STAR_TABLES}
     return tables.row_counts(spark, written, "table_name")
 
 

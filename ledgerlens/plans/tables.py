@@ -16,10 +16,10 @@ job leaves nothing half-visible and a re-run neither loses nor doubles rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.fact import FACT_COLUMNS
+from ..operators.fact import FACT_COLUMNS, FACT_SCHEMA
 from ..operators.staging import HEADER_COLUMNS, current_headers, distinct_lines
 from ..schemas import TABLE_SCHEMAS
 from ..sources import storage
@@ -104,26 +104,45 @@ def append_new_lines(spark: SparkSession, incoming: DataFrame, table_root: str,
 PARTITION_COLUMN = "order_year"
 
 
-def write_fact_partitions(fact: DataFrame, fact_path: str) -> None:
-    """Write fact rows partitioned by order year, replacing only the years present.
+def write_fact_partitions(fact: DataFrame, fact_path: str, years: list[int] | None = None) -> None:
+    """Write fact rows partitioned by order year, replacing the given years (default: all).
 
-    Each task writes into Spark's staging folder; at job commit Spark swaps
-    in the finished year partitions, so a stopped job changes nothing and a
-    re-run replaces the same partitions again (no doubled rows).
+    Spark stages the new files and swaps the finished years in one by one at
+    job commit. A job stopped during that commit can leave a year missing; a
+    re-run replaces the same years again and completes the table. Replaced
+    years that no longer have rows end up empty.
     """
-    # Range partitioning on (year, order) gives each task a slice of one
-    # year, so a year is written by many tasks and each task writes few files.
+    present = Observation()
+    # Range partitioning gives each task a slice of one year, so a year is written
+    # by many tasks and each task writes few files; the line id splits a hot order.
     (fact.withColumn(PARTITION_COLUMN, F.year("order_date"))
-     .repartitionByRange(PARTITION_COLUMN, "order_id")
+     .repartitionByRange(PARTITION_COLUMN, "order_id", "order_line_id")
+     .observe(present, F.collect_set(PARTITION_COLUMN).alias("years"))
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION_COLUMN)
      .parquet(fact_path))
+    spark, prefix = fact.sparkSession, f"{PARTITION_COLUMN}="
+    stored = {int(name.removeprefix(prefix)) for name in storage.child_names(spark, fact_path)
+              if name.startswith(prefix) and name.removeprefix(prefix).isdecimal()}
+    replaced = stored if years is None else stored & set(years)
+    for year in sorted(replaced - set(present.get["years"] or [])):
+        spark.createDataFrame([], fact.schema).write.mode("overwrite").parquet(f"{fact_path}/{prefix}{year}")
+
+
+def _stored_fact(spark: SparkSession, fact_path: str) -> DataFrame:
+    """The written fact with its year column; a declared schema also reads a fact without rows."""
+    return spark.read.schema(f"{FACT_SCHEMA}, {PARTITION_COLUMN} int").parquet(fact_path)
 
 
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     """The written fact with its twenty columns (the year partition column dropped)."""
-    return spark.read.parquet(fact_path).select(*FACT_COLUMNS)
+    return _stored_fact(spark, fact_path).select(*FACT_COLUMNS)
+
+
+def fact_years(spark: SparkSession, fact_path: str) -> list[int]:
+    """The order years that have rows in the written fact."""
+    return sorted(row[0] for row in _stored_fact(spark, fact_path).select(PARTITION_COLUMN).distinct().collect())
 
 
 def read_fact_years(spark: SparkSession, fact_path: str, years: list[int]) -> DataFrame:
@@ -132,7 +151,7 @@ def read_fact_years(spark: SparkSession, fact_path: str, years: list[int]) -> Da
     The filter is on the partition column itself, so the scan lists and reads
     just those year folders; a filter on ``year(order_date)`` would read them all.
     """
-    return (spark.read.parquet(fact_path)
+    return (_stored_fact(spark, fact_path)
             .where(F.col(PARTITION_COLUMN).isin(list(years)))
             .select(*FACT_COLUMNS))
 
