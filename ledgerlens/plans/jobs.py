@@ -154,6 +154,20 @@ def dedupe_order_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.read_clean_lines(spark, paths["clean_lines"])
 
 
+def incremental_fact_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the stored fact up to date with the extracts and return it.
+
+    The first run builds the fact; later runs rewrite only the order years that
+    new files touch.
+    """
+    paths = _paths(spark, source_dir)
+    if applied_files(spark, paths["fact_state"]):
+        refresh_sales_fact(spark, source_dir, paths["fact"], paths["fact_state"])
+    else:
+        build_sales_fact(spark, source_dir, paths["fact"], paths["fact_state"])
+    return tables.read_fact(spark, paths["fact"])
+
+
 def sales_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the fact by order year, publish it as ``analytics.sales_fact``, read it back."""
     paths = _paths(spark, source_dir)

@@ -64,3 +64,12 @@ def test_refresh_takes_a_late_product(spark, extracts, tmp_path):
     assert jobs.refresh_sales_fact(spark, extracts, fact, state)
     assert tables.read_fact(spark, fact).count() > before
     assert same_rows(tables.read_fact(spark, fact), reports.sales_fact(spark, extracts))
+
+
+def test_refresh_job_takes_late_lines(spark, extracts):
+    lines = os.path.join(extracts, "order_line.parquet")
+    held = spark.createDataFrame(spark.read.parquet(lines).limit(50).collect(), spark.read.parquet(lines).schema)
+    jobs.incremental_fact_refresh_job(spark, extracts)
+    late = held.withColumn("order_line_id", F.col("order_line_id") + 10_000_000)
+    late.write.mode("append").parquet(lines)
+    assert same_rows(jobs.incremental_fact_refresh_job(spark, extracts), reports.sales_fact(spark, extracts))
