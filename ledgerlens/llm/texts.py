@@ -20,7 +20,8 @@ def sample_per_label(rows: DataFrame, key: str, label: str, per_label: int) -> D
     rows = rows.where(F.col(label).isNotNull())
     shares = rows.groupBy(label).agg((F.lit(float(per_label)) / F.count("*")).alias("_share"))
     draw = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return rows.join(shares, label).where(draw < F.col("_share")).drop("_share")
+    # One short row for each label value, so the rows themselves are never shuffled.
+    return rows.join(F.broadcast(shares), label).where(draw < F.col("_share")).drop("_share")
 
 
 def labelled_texts(texts: DataFrame, labels: DataFrame, key: str, text: str, label: str,
