@@ -48,14 +48,23 @@ class Vocabulary:
     byte_ids: list[int]
     unknown: int
     longest: int = 0
-    #: 1 for a piece, 2 for the beginning of a longer piece, 3 for both.
-    _kinds: dict[str, int] = field(default_factory=dict)
+    #: All pieces and their beginnings.
+    _beginnings: set[str] = field(default_factory=set)
+    _steps: dict[str, tuple[str, list[str]]] = field(default_factory=dict)
     _fits: dict[tuple[str, str], bool] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.longest = max(map(len, self.ids), default=1)
-        beginnings = {p[:n] for p in self.ids for n in range(1, len(p))}
-        self._kinds = {p: (p in self.ids) + 2 * (p in beginnings) for p in beginnings.union(self.ids)}
+        self._beginnings = {p[:n] for p in self.ids for n in range(1, len(p) + 1)}
+
+    def step(self, read: str) -> tuple[str, list[str]]:
+        """The longest end of ``read`` that begins a piece, and the pieces of several characters that end here."""
+        if len(self._steps) > 1_000_000:
+            self._steps.clear()
+        ends = [read[i:] for i in range(len(read))]
+        begun = next((end for end in ends if end in self._beginnings), "")
+        self._steps[read] = answer = begun, [end for end in ends[:-1] if end in self.ids]
+        return answer
 
     def merged(self, text: str) -> list[str]:
         """All merges applied to a short text, best score first and leftmost among equals."""
@@ -79,52 +88,49 @@ class Vocabulary:
 
     def pieces(self, text: str) -> Iterator[str]:
         """The pieces of the best path through ``text``, committed as soon as they are final."""
-        kinds, scores, merges = self._kinds, self.scores, self.merges
-        # For each live boundary: the last piece of its best path, and the path's score.
-        last: dict[int, str] = {0: ""}
-        total: dict[int, float] = {0: 0.0}
-        done, size = 0, len(text)
-        for start in range(size):
-            before = last.get(start)
-            if before is None:
-                continue
-            for end in range(start + 1, size + 1):
-                piece = text[start:end]
-                kind = kinds.get(piece, 0)
-                if kind & 1 or end == start + 1:  # a character outside the vocabulary stands alone
-                    if not merges:
-                        score = total[start] + scores.get(piece, -1e6)
-                        if score > total.get(end, -1e300):
-                            last[end], total[end] = piece, score
-                    elif end not in last:
-                        fits = self._fits.get((before, piece)) if before else True
-                        if self.fits(before, piece) if fits is None else fits:
-                            last[end] = piece
-                if kind < 2:
-                    break
-            if start - done >= 2 * self.longest:
-                common = self._common(last, start)
-                if common > done:
-                    yield from self._path(last, done, common)
-                    last = {b: p for b, p in last.items() if b >= common}
-                    total = {b: t for b, t in total.items() if b >= common}
-                    done = common
-        yield from self._path(last, done, size)
+        steps, fits, scores, merges = self._steps, self._fits, self.scores, self.merges
+        # For each boundary from ``done`` on: the last piece of its best path, and the path's score.
+        last, total, done, begun = [""], [0.0], 0, ""
+        for end, char in enumerate(text, 1):
+            read = begun + char
+            begun, endings = steps.get(read) or self.step(read)
+            best, size = char, end - done  # a character can always stand alone, also outside the vocabulary
+            if merges:
+                for piece in endings:
+                    before = last[size - len(piece)]
+                    fit = fits.get((before, piece)) if before else True
+                    if self.fits(before, piece) if fit is None else fit:
+                        best = piece
+                        break
+            else:
+                score = -1e300
+                for piece in (*endings, char):
+                    new = total[size - len(piece)] + scores.get(piece, -1e6)
+                    if new > score:
+                        best, score = piece, new
+                total.append(score)
+            last.append(best)
+            if size >= 4 * self.longest:
+                common = self._common(last, size - len(begun))
+                if common:
+                    yield from self._path(last, common)
+                    last, total, done = last[common:], total[common:], done + common
+        yield from self._path(last, len(last) - 1)
 
     @staticmethod
-    def _common(last: dict[int, str], start: int) -> int:
+    def _common(last: list[str], start: int) -> int:
         """The latest boundary that the best paths to all boundaries from ``start`` on pass through."""
-        first, alive = min(last), {b for b in last if b >= start}
-        while len(alive) > 1 and first not in alive:
+        alive = set(range(start, len(last)))
+        while len(alive) > 1 and 0 not in alive:
             latest = max(alive)
             alive.remove(latest)
             alive.add(latest - len(last[latest]))
         return min(alive)
 
     @staticmethod
-    def _path(last: dict[int, str], start: int, end: int) -> list[str]:
+    def _path(last: list[str], end: int) -> list[str]:
         path = []
-        while end > start:
+        while end:
             path.append(last[end])
             end -= len(last[end])
         return path[::-1]
