@@ -7,7 +7,7 @@ many orders) are combined before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import safe_divide
@@ -112,6 +112,48 @@ def channel_profitability(fact_with_channel: DataFrame) -> DataFrame:
         "channel", "total_sales", "units", "gross_profit", "profit_margin", "order_count")
 
 
+def category_mix_shift(fact: DataFrame) -> DataFrame:
+    """Each category's share of a year's sales and its change on the year before.
+
+    A category that sold in only one of two years still gets a row for the later
+    one. The change is NULL where the year before has no fact rows at all.
+    """
+    yearly = fact.groupBy(F.year("order_date").alias("order_year"), "product_category").agg(
+        F.sum("sales_amount").cast(AMOUNT).alias("total_sales"))
+    before = yearly.select((F.col("order_year") + 1).alias("order_year"), "product_category",
+                           F.col("total_sales").alias("sales_before"), F.lit(True).alias("has_before"))
+    pairs = (yearly.unionByName(before, allowMissingColumns=True).groupBy("order_year", "product_category")
+             .agg(F.max("total_sales").alias("total_sales"), F.max("sales_before").alias("sales_before"),
+                  F.max("has_before").alias("has_before"))
+             .where(F.col("order_year") <= fact.select(F.max(F.year("order_date"))).scalar()))
+    year = Window.partitionBy("order_year")  # one row for each category
+
+    def share(sales: str) -> Column:
+        return safe_divide(F.coalesce(F.col(sales), F.lit(0)), F.sum(sales).over(year))
+
+    return (pairs.withColumn("sales_share", share("total_sales"))
+            .withColumn("share_change", F.when(F.max("has_before").over(year),
+                                               F.col("sales_share") - share("sales_before")))
+            .select("order_year", "product_category", "total_sales", "sales_share", "share_change"))
+
+
+def customer_repeat_rate(fact: DataFrame) -> DataFrame:
+    """Buying customers per territory and year, and how many of them buy again the next year.
+
+    A repeat purchase counts in any territory. The last year's is not known yet,
+    hence NULL. Each customer is reduced to their distinct years and territories first.
+    """
+    visits = (fact.select("customer_id", "territory_name", F.year("order_date").alias("order_year")).distinct()
+              .groupBy("customer_id").agg(F.collect_set(F.struct("territory_name", "order_year")).alias("visits")))
+    rates = (visits.select(F.explode("visits").alias("visit"), F.col("visits.order_year").alias("years"))
+             .select("visit.*", F.array_contains("years", F.col("visit.order_year") + 1).alias("again"))
+             .groupBy("territory_name", "order_year")
+             .agg(F.count("*").alias("buyers"), F.count_if("again").alias("returned")))
+    known = F.col("order_year") < fact.select(F.max(F.year("order_date"))).scalar()
+    return rates.select("territory_name", "order_year", "buyers", F.when(known, F.col("returned")).alias("repeat_buyers"),
+                        F.when(known, safe_divide("returned", "buyers")).alias("repeat_rate"))
+
+
 def customer_profitability(fact: DataFrame) -> DataFrame:
     """Per customer: orders, sales, profit, margin, first and last order dates.
 
@@ -365,3 +407,25 @@ SELECT t.territory_name,
        CAST(count(*) FILTER (WHERE h.ship_date > h.due_date) AS BIGINT) AS late_shipments
 FROM current_header h LEFT JOIN clean_territory t ON h.territory_id = t.territory_id
 GROUP BY 1, 2, 3"""
+
+
+CATEGORY_MIX_SHIFT_SQL = with_fact(""", yearly AS (
+  SELECT year(order_date) AS y, product_category AS c, sum(sales_amount) AS s FROM sales_fact GROUP BY 1, 2),
+slots AS (SELECT y, c FROM yearly UNION SELECT y + 1, c FROM yearly WHERE y < (SELECT max(y) FROM yearly)),
+share AS (
+  SELECT k.y, k.c, w.s, coalesce(CAST(w.s AS DOUBLE) / nullif((SELECT sum(s) FROM yearly t WHERE t.y = k.y), 0), 0) AS v
+  FROM slots k LEFT JOIN yearly w ON k.y = w.y AND k.c IS NOT DISTINCT FROM w.c)
+SELECT CAST(a.y AS INTEGER) AS order_year, a.c AS product_category, CAST(a.s AS DECIMAL(38,6)) AS total_sales,
+       a.v AS sales_share,
+       CASE WHEN a.y - 1 IN (SELECT y FROM yearly) THEN a.v - coalesce(b.v, 0) END AS share_change
+FROM share a LEFT JOIN share b ON b.y = a.y - 1 AND a.c IS NOT DISTINCT FROM b.c""")
+
+CUSTOMER_REPEAT_RATE_SQL = with_fact(""", buyer AS (
+  SELECT DISTINCT territory_name, CAST(year(order_date) AS INTEGER) AS order_year, customer_id FROM sales_fact)
+SELECT territory_name, order_year, count(*) AS buyers,
+       CASE WHEN order_year < (SELECT max(order_year) FROM buyer) THEN count(*) FILTER (again) END AS repeat_buyers,
+       CASE WHEN order_year < (SELECT max(order_year) FROM buyer)
+            THEN count(*) FILTER (again) / CAST(count(*) AS DOUBLE) END AS repeat_rate
+FROM (SELECT b.*, EXISTS (SELECT 1 FROM buyer n WHERE n.customer_id = b.customer_id
+                          AND n.order_year = b.order_year + 1) AS again FROM buyer b)
+GROUP BY territory_name, order_year""")

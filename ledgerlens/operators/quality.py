@@ -8,8 +8,9 @@ one-row (or few-row) results ever reach the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import margin_percent
@@ -20,6 +21,46 @@ from .fact import FACT_COLUMNS, with_fact
 from .staging import current_headers, distinct_lines
 
 
+#: (child table, parent table, child column, parent column) of every link that the fact versions join by.
+SOURCE_LINKS = [
+    ("order_line", "order_header", "order_id", "order_id"),
+    ("order_line", "product", "product_id", "product_id"),
+    ("order_header", "customer_account", "customer_id", "customer_id"),
+    ("order_header", "address", "ship_to_address_id", "address_id"),
+    ("order_header", "territory", "territory_id", "territory_id"),
+    ("product", "product_subcategory", "subcategory_id", "subcategory_id"),
+    ("product_subcategory", "product_category", "category_id", "category_id"),
+    ("customer_account", "person", "person_id", "person_id"),
+    ("entity_address", "person", "person_id", "person_id"),
+    ("entity_address", "address", "address_id", "address_id"),
+    ("address", "state_province", "state_province_id", "state_province_id"),
+    ("state_province", "country_region", "country_code", "country_code"),
+]
+
+
+def source_link_audit(src: Sources) -> DataFrame:
+    """Per link between raw tables: rows without a key, without a parent, and with several.
+
+    Both sides are counted per key before they meet, so a hot key is one row of the
+    join and no matching pair is ever built.
+    """
+    def audit(child: str, parent: str, child_key: str, parent_key: str) -> DataFrame:
+        rows = src.table(child).groupBy(F.col(child_key).alias("key")).agg(F.count("*").alias("rows"))
+        parents = src.table(parent).groupBy(F.col(parent_key).alias("key")).agg(F.count("*").alias("parents"))
+
+        def total(value: Column, when: Column) -> Column:
+            return F.coalesce(F.sum(F.when(when, value)), F.lit(0)).cast("bigint")
+
+        n, key, matches = F.col("rows"), F.col("key"), F.col("parents")
+        return rows.join(parents, "key", "left").agg(
+            F.lit(child).alias("child_table"), F.lit(parent).alias("parent_table"),
+            total(n, F.lit(True)).alias("child_rows"), total(n, key.isNull()).alias("null_keys"),
+            total(n, key.isNotNull() & matches.isNull()).alias("orphan_rows"),
+            total(n, matches > 1).alias("multiplied_rows"), total(n * matches, matches > 0).alias("joined_rows"))
+
+    return reduce(DataFrame.unionByName, [audit(*link) for link in SOURCE_LINKS])
+
+
 def row_count(df: DataFrame) -> DataFrame:
     """One row: ``total_rows``, repeated rows included."""
     return df.agg(F.count(F.lit(1)).cast("bigint").alias("total_rows"))
@@ -352,3 +393,11 @@ SELECT CAST(year(h.order_date) AS INTEGER) AS order_year,
                   / 86400000000.0) AS INTEGER) AS max_delay_days
 FROM distinct_line l JOIN current_header h ON l.order_id = h.order_id
 GROUP BY 1, 2""")
+
+SOURCE_LINK_AUDIT_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{child}' AS child_table, '{parent}' AS parent_table, count(*) AS child_rows,
+       count(*) FILTER (c.{child_key} IS NULL) AS null_keys,
+       count(*) FILTER (c.{child_key} IS NOT NULL AND n IS NULL) AS orphan_rows,
+       count(*) FILTER (n > 1) AS multiplied_rows, CAST(coalesce(sum(n), 0) AS BIGINT) AS joined_rows
+FROM {child} c LEFT JOIN (SELECT {parent_key} AS k, count(*) AS n FROM {parent} GROUP BY 1) ON c.{child_key} = k"""
+                                            for child, parent, child_key, parent_key in SOURCE_LINKS)

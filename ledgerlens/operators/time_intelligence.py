@@ -7,12 +7,14 @@ to the last order year) is generated inside Spark from two aggregated numbers.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import AMOUNT
 from .fact import with_fact
-from .measures import calendar_days, evaluate
+from .measures import average_order_value, calendar_days, evaluate, gross_profit, profit_margin, yoy_growth
 
 
 def total_sales_by_month(fact: DataFrame) -> DataFrame:
@@ -37,6 +39,38 @@ def yoy_growth_by_year(fact: DataFrame) -> DataFrame:
                     all_periods=True)
 
 
+def measures_in_range(fact: DataFrame, start: date | None = None, end: date | None = None,
+                      days: int = 400) -> DataFrame:
+    """All nine measures over the dates from ``start`` to ``end``, both included, in one row.
+
+    ``end`` is by default the fact's last date and ``start`` the date that makes
+    the range ``days`` long. Prior-year sales are those of the same dates one year
+    earlier; a 29 February counts when the range holds 27 and 28 February of the year after it.
+    """
+    last = F.lit(end) if end else fact.select(F.max(F.to_date("order_date"))).scalar()
+    first = F.lit(start) if start else F.date_sub(last, days - 1)
+    rows = fact.select("*", F.to_date("order_date").alias("_day"), first.cast("date").alias("_first"),
+                       last.cast("date").alias("_last"))
+    held = lambda day: day.between(F.col("_first"), F.col("_last"))
+    day, later = F.col("_day"), F.add_months("_day", 12)
+    leap_day = lambda day: (F.month(day) == 2) & (F.dayofmonth(day) == 29)
+    after = F.date_add(later, 1)
+    before = F.when(leap_day(day), held(later) & held(F.date_sub(later, 1))).otherwise(
+        held(later) | (leap_day(after) & held(after)))
+    now = held(day)
+    sums = rows.where(now | before).agg(
+        F.sum(F.when(now, F.col("sales_amount"))).cast(AMOUNT).alias("total_sales"),
+        F.sum(F.when(now, F.col("total_cost"))).cast(AMOUNT).alias("total_cost"),
+        F.count_distinct(F.when(now, F.col("order_id"))).alias("order_count"),
+        F.sum(F.when(before, F.col("sales_amount"))).cast(AMOUNT).alias("sales_last_year"),
+        F.count_distinct(F.when(now, F.col("product_id"))).alias("unique_products_sold"))
+    return (sums.withColumn("gross_profit", gross_profit())
+            .select(first.cast("date").alias("start_date"), last.cast("date").alias("end_date"), "total_sales",
+                    "total_cost", "gross_profit", profit_margin().alias("profit_margin"), "order_count",
+                    "sales_last_year", yoy_growth().alias("yoy_growth"),
+                    average_order_value().alias("average_order_value"), "unique_products_sold"))
+
+
 def measures_by_year_and_category(fact: DataFrame) -> DataFrame:
     """All nine measures per (order_year, product_category)."""
     return evaluate(fact, ["total_sales", "total_cost", "gross_profit", "profit_margin",

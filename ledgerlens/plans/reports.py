@@ -7,6 +7,8 @@ lazy DataFrame; nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,6 +98,10 @@ def fact_clean_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- validation ----------------------------------------------------------------
 
+def source_link_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.source_link_audit(read_sources(spark, source_dir))
+
+
 def lines_without_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.null_rows(_fact(spark, source_dir), "product_category")
 
@@ -221,6 +227,12 @@ def sales_last_year_any_period(spark: SparkSession, source_dir: str) -> DataFram
                                          date_filter=F.col("day") <= 15)
 
 
+def measures_in_range(spark: SparkSession, source_dir: str, start: date | None = None,
+                      end: date | None = None) -> DataFrame:
+    """All nine measures between two dates; by default the fact's last 400 days."""
+    return ti.measures_in_range(_fact(spark, source_dir), start, end)
+
+
 # -- star schema -----------------------------------------------------------------
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -296,6 +308,14 @@ def customer_profitability(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.customer_profitability(_fact(spark, source_dir))
 
 
+def customer_repeat_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.customer_repeat_rate(_fact(spark, source_dir))
+
+
+def category_mix_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.category_mix_shift(_fact(spark, source_dir))
+
+
 def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.top_products_per_category(_fact(spark, source_dir), 3)
 

@@ -65,6 +65,15 @@ def file_listing(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]
     return sorted(found)
 
 
+def stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """Length and modification time of a file or folder itself, in one call; None if absent."""
+    fs, hpath = _path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    status = fs.getFileStatus(hpath)
+    return int(status.getLen()), int(status.getModificationTime())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file in one call (used for stage markers)."""
     fs, hpath = _path(spark, path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import TABLE_NAMES, TABLE_SCHEMAS, key_column
-from .storage import file_listing
+from .storage import stamp
 
 
 class SchemaMismatch(ValueError):
@@ -29,8 +29,8 @@ def check_schema(table: str, found) -> None:
             f"{table}: declared {declared.simpleString()} but found {found.simpleString()}")
 
 
-# Listings of files whose footers already matched their declared schema in
-# this process; a changed, added or removed file changes the listing.
+# Tables whose schema already matched the declared one in this process, with the
+# stamp of their file or folder, which changes with the files directly in it.
 _CHECKED: set[tuple] = set()
 
 
@@ -39,10 +39,10 @@ def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
 
     Only the footer schema is inspected up front; rows are read lazily, so
     later column pruning and filters still reach the Parquet scan. Files
-    already checked (same paths, sizes and modification times) are read with
-    the declared schema directly, skipping a second footer inference.
+    already checked (same stamp) are read with the declared schema directly,
+    skipping a second footer inference. No file is listed in Python.
     """
-    signature = (table, location, tuple(file_listing(spark, location)))
+    signature = (table, location, stamp(spark, location))
     if signature in _CHECKED:
         return spark.read.schema(TABLE_SCHEMAS[table]).parquet(location)
     df = spark.read.parquet(location)

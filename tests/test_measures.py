@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import measures as M
+from ledgerlens.operators.time_intelligence import measures_in_range
 
 D = dt.date
 ROWS = [
@@ -23,6 +24,7 @@ ROWS = [
     (3, 12, D(2020, 2, 29), None, "US", "30.00", "10.00"),
     (4, 10, D(2020, 3, 10), "Bikes", "US", "0.00", "5.00"),
     (5, 13, D(2020, 3, 20), "Clothing", "CA", "12.50", "7.25"),
+    (5, 13, D(2020, 4, 28), "Clothing", "CA", "6.00", "2.00"),
     (6, 10, D(2020, 7, 1), "Clothing", "FR", "40.00", "10.00"),
     (7, 11, D(2021, 2, 27), "Bikes", "US", "70.00", "30.00"),
     (7, 10, D(2021, 2, 27), "Bikes", "US", "20.00", "20.00"),
@@ -193,3 +195,29 @@ def test_distinct_counts_and_ratios(fact):
 def test_unknown_measure_is_refused(fact):
     with pytest.raises(ValueError):
         M.evaluate(fact, ["revenue"], ["order_year"])
+
+
+@pytest.mark.parametrize("start,end", [
+    (None, None), (D(2021, 2, 27), D(2021, 2, 28)), (D(2021, 2, 28), D(2021, 3, 10)), (D(2022, 2, 1), D(2022, 3, 31)),
+    (D(2020, 2, 28), D(2020, 2, 29)), (D(2030, 1, 1), D(2030, 1, 2)),
+    (D(2021, 4, 29), D(2021, 4, 30))])
+def test_measures_between_two_dates(fact, start, end):
+    row = measures_in_range(fact, start, end).first()
+    last = end or max(r[2] for r in ROWS)
+    first = start or last - dt.timedelta(days=399)
+    days = {first + dt.timedelta(days=i) for i in range((last - first).days + 1)}
+    before = {_prior(d) for d in days}
+    before |= {D(y, 2, 29) for y in range(2000, 2030) if _is_leap(y) and {D(y + 1, 2, 27), D(y + 1, 2, 28)} <= days}
+    now = [r for r in ROWS if r[2] in days]
+    sales = sum(Decimal(r[5]) for r in now) if now else None
+    earlier = [Decimal(r[5]) for r in ROWS if r[2] in before]
+    assert (row.start_date, row.end_date, row.total_sales) == (first, last, sales)
+    assert row.sales_last_year == (sum(earlier) if earlier else None)
+    assert row.order_count == len({r[0] for r in now}) and row.unique_products_sold == len({r[1] for r in now})
+    growth = float(((sales or 0) - sum(earlier)) / sum(earlier)) if sum(earlier) else 0.0
+    assert row.yoy_growth == pytest.approx(growth)
+
+
+def test_measures_between_dates_of_an_empty_fact(fact):
+    row = measures_in_range(fact.where("false"), None, None).first()
+    assert row.start_date is None and row.total_sales is None and row.order_count == 0 and row.profit_margin == 0

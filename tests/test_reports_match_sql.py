@@ -74,6 +74,9 @@ CASES = [
     (R.cumulative_sales_by_month, TI.CUMULATIVE_SALES_BY_MONTH_SQL),
     (R.channel_profitability, A.CHANNEL_PROFITABILITY_SQL),
     (R.price_realization, A.PRICE_REALIZATION_SQL),
+    (R.customer_repeat_rate, A.CUSTOMER_REPEAT_RATE_SQL),
+    (R.category_mix_shift, A.CATEGORY_MIX_SHIFT_SQL),
+    (R.source_link_audit, Q.SOURCE_LINK_AUDIT_SQL),
     (R.daily_sales_last_year, TI.DAILY_SALES_LAST_YEAR_SQL),
 ]
 
