@@ -50,9 +50,12 @@ def _packed(vectors: DataFrame, size: int, name: str) -> DataFrame:
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id")
-        matrix = np.stack(rows["v"].to_numpy()).astype(np.int64)
+        ids, matrix = rows["id"].to_numpy(np.int64), np.stack(rows["v"].to_numpy()).astype(np.int64)
+        if (np.diff(ids) == 0).any():  # repeated rows always meet in one block
+            kept = np.unique(np.column_stack([ids, matrix]), axis=0, return_index=True)[1]
+            ids, matrix = ids[kept], matrix[kept]
         return pd.DataFrame({
-            "dims": [matrix.shape[1]], "ids": [rows["id"].to_numpy(np.int64).tobytes()], "matrix": [matrix.tobytes()],
+            "dims": [matrix.shape[1]], "ids": [ids.tobytes()], "matrix": [matrix.tobytes()],
             "most": [matrix.max(0).tobytes()], "least": [matrix.min(0).tobytes()],
             "number": [(int(rows["code"].iloc[0]) << 40) + int(rows["part"].iloc[0])]})
 
