@@ -78,8 +78,8 @@ def write_pages(pages: DataFrame, folder: str, key: str = "page_id", url: str =
 
 def _record(data: bytes, at: int) -> tuple[dict, int] | str:
     """The record at ``at`` and where it ends, or which check it fails."""
-    head_end = data.find(b"\r\n\r\n", at, at + 65536)
-    if not VERSION.match(data, at) or head_end < 0:
+    head_end = data.find(b"\r\n\r\n", at) if VERSION.match(data, at) else -1
+    if head_end < 0:
         return "header"
     fields = {}
     for line in data[at:head_end].split(b"\r\n")[1:]:
