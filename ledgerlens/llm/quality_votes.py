@@ -32,6 +32,7 @@ import xxhash
 from ledgerlens.llm.texts import WordValues, in_chunks
 
 TERMS = 2048
+LONGEST = 64
 REPEATED_WORD, REPEATED_LINE = 0, 1
 _RUNS = ((re.compile(r"[^\W\d_]*[A-ZÀ-ÖØ-Þ][^\W\d_]*[A-ZÀ-ÖØ-Þ][^\W\d_]*"), "AA"),
          (re.compile(r"[^\W\dA_]+"), "a"), (re.compile(r"\d+"), "0"))
@@ -52,16 +53,24 @@ def _terms(words: list[str]) -> np.ndarray:
     """The term of each word: a hash of its shape."""
     out = np.zeros(len(words), np.int64)
     for i, word in enumerate(words):
-        shape = word[:64]
+        shape = word
         for pattern, mark in _RUNS:
             shape = pattern.sub(mark, shape)
         out[i] = 2 + xxhash.xxh32_intdigest(shape) % (TERMS - 2)
     return out
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text; longer ones, as in scripts without spaces, in pieces of ``LONGEST`` characters."""
+    words = text.split()
+    if max(map(len, words), default=0) <= LONGEST:
+        return words
+    return [word[at:at + LONGEST] for word in words for at in range(0, len(word), LONGEST)]
+
+
 def _profiles(texts: list[str], table: WordValues) -> np.ndarray:
     """Square root of each term's share in each text (rows of zeros for texts without words)."""
-    indexes, values = table.lookup([t.split() for t in texts])
+    indexes, values = table.lookup([words_of(t) for t in texts])
     out = np.zeros((len(texts), TERMS), np.float32)
     for row, (text, index) in enumerate(zip(texts, indexes)):
         if len(index):
