@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (decontamination, jaccard_join, language_id, passages, piece_codec, quality_votes, texts,
-                            topk_search, toxicity, url_filter, warc)
+from ledgerlens.llm import (centroids, decontamination, jaccard_join, language_id, merkle, passages, piece_codec,
+                            quality_votes, texts, token_files, topk_search, toxicity, url_filter, warc)
 from ledgerlens.llm.storage import new_folder
 
 #: Labelled texts a classifier learns from, for each label value.
@@ -121,3 +121,43 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_links(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document and how many documents it is similar to."""
     return jaccard_join.join_near_duplicates(table(spark, folder, "documents"))
+
+
+def dataset_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the dataset's Merkle manifest, and whether its proof leads to the root.
+
+    To show that changes are noticed, ``n_chars`` of every seventh document by checksum is
+    raised by one before its proof is checked.
+    """
+    values = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaves = table(spark, folder, "documents").select(
+        F.col("doc_id").alias("key"), "lang", merkle.leaf_digest(map(F.col, values)).alias("leaf"),
+        F.when(changed, merkle.leaf_digest([F.col(v) + 1 if v == "n_chars" else F.col(v) for v in values])).alias("changed"))
+    before, after = F.col("before"), F.col("after")
+    return merkle.manifest(leaves, "lang").select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", "root",
+        F.sha2(F.array_join(F.zip_with(before, after, F.concat), ""), 256).alias("proof_sha256"),
+        merkle.fold(F.coalesce("changed", "leaf"), before, after).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector among eight, after ten rounds."""
+    return centroids.cluster(table(spark, folder, "embeddings")).withColumn(
+        "centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)).drop("centroid")
+
+
+def token_archive(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Write the token ids of every document into coded files and read them back.
+
+    ``tokenizer`` is the path of a tokenizer file; by default the byte-level vocabulary in
+    the folder that TOKENIZER_DIR names.
+    """
+    documents = table(spark, folder, "documents")
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        ids = token_files.tokenize(documents, file.read())
+    archive = new_folder(documents, "token-files")
+    token_files.write_ids(ids, archive)
+    return token_files.read_ids(spark, archive).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +53,20 @@ def in_chunks(texts: Sequence[str | None], chars: int = 2_000_000) -> Iterator[l
         yield run
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], text: str, size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in runs of whole rows with about ``size`` bytes of text each.
+
+    Python objects are made of one run at a time, which bounds a worker's memory
+    whatever the length of the texts in a batch.
+    """
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index(text))), 0)
+        run = np.cumsum(lengths.to_numpy(zero_copy_only=False).astype(np.int64)) // size
+        starts = np.flatnonzero(np.diff(run, prepend=-1))
+        for start, end in zip(starts, np.append(starts[1:], len(batch))):
+            yield batch.slice(start, end - start)
+
+
 class WordValues:
     """A row of numbers for every word, computed once per worker for each distinct word.
 
