@@ -137,7 +137,7 @@ def dataset_proofs(spark: SparkSession, folder: str) -> DataFrame:
     before, after = F.col("before"), F.col("after")
     return merkle.manifest(leaves, "lang").select(
         F.col("key").alias("doc_id"), "leaf", "subroot", "root",
-        F.sha2(F.array_join(F.zip_with(before, after, F.concat), ""), 256).alias("proof_sha256"),
+        F.sha2(F.array_join(F.zip_with(before, after, lambda a, b: F.concat(a, b)), ""), 256).alias("proof_sha256"),
         merkle.fold(F.coalesce("changed", "leaf"), before, after).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
 

@@ -206,7 +206,10 @@ def unpack(data: bytes, at: int, numbers: tuple[int, ...], table: Frequencies) -
     states, words, ids = take("<u8", checkpoints * LANES).reshape(-1, LANES), take("<u4", n), np.empty(count, "<u4")
     for i, start in enumerate(range(0, count, LANES * STRIDE)):
         own = ids[start:start + LANES * STRIDE]
-        own[:] = decode_stretch(words, int(places[i]), states[i], len(own), table)
+        try:
+            own[:] = decode_stretch(words, int(places[i]), states[i], len(own), table)
+        except ValueError:  # damaged bits can ask for more than there are
+            own[:] = 0
         if zlib.crc32(own) != checks[i]:
             raise ValueError(f"ids {start} to {start + len(own)} of the block of document {keys[0]} are damaged")
     return keys, sizes, ids
