@@ -47,7 +47,8 @@ BLOCK_IDS = 1 << 20
 BITS = 20
 LOW = np.uint64(1 << 31)  # states stay at or above this
 #: Mark, version, partition, ids before the block in its partition, documents, ids, checkpoints, words.
-HEAD = struct.Struct("<4sIQQQQQQ")
+HEAD = "<4sIQQQQQQ"
+HEAD_SIZE = struct.calcsize(HEAD)
 MARK, VERSION = b"TIDS", 1
 #: A run of white space with the word after it. No id of a byte-level vocabulary reaches across its beginning.
 WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
@@ -176,7 +177,7 @@ def decode_stretch(words: np.ndarray, place: int, states: np.ndarray, count: int
 def pack(part: int, first: int, keys: np.ndarray, sizes: np.ndarray, ids: np.ndarray, table: Frequencies) -> bytes:
     words, places, states = encode_block(ids, table)
     checks = [zlib.crc32(ids[at:at + LANES * STRIDE]) for at in range(0, len(ids), LANES * STRIDE)]
-    return b"".join([HEAD.pack(MARK, VERSION, part, first, len(keys), len(ids), len(places), len(words)),
+    return b"".join([struct.pack(HEAD, MARK, VERSION, part, first, len(keys), len(ids), len(places), len(words)),
                      keys.astype("<i8").tobytes(), sizes.astype("<i8").tobytes(), places.astype("<u4").tobytes(),
                      np.array(checks, "<u4").tobytes(), states.astype("<u8").tobytes(), words.astype("<u4").tobytes()])
 
@@ -185,12 +186,12 @@ def _heads(data: bytes) -> Iterator[tuple[int, tuple[int, ...]]]:
     """Where each block's content begins, and its numbers."""
     at = 0
     while at < len(data):
-        mark, version, *numbers = HEAD.unpack_from(data, at)
+        mark, version, *numbers = struct.unpack_from(HEAD, data, at)
         if mark != MARK or version != VERSION:
             raise ValueError(f"no block at byte {at}")
-        yield at + HEAD.size, tuple(numbers)
+        yield at + HEAD_SIZE, tuple(numbers)
         _, _, documents, _, checkpoints, words = numbers
-        at += HEAD.size + 16 * documents + (8 + 8 * LANES) * checkpoints + 4 * words + 1
+        at += HEAD_SIZE + 16 * documents + (8 + 8 * LANES) * checkpoints + 4 * words + 1
 
 
 def unpack(data: bytes, at: int, numbers: tuple[int, ...], table: Frequencies) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
