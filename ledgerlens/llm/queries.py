@@ -156,8 +156,8 @@ def token_archive(spark: SparkSession, folder: str, tokenizer: str | None = None
     """
     documents = table(spark, folder, "documents")
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        ids = token_files.tokenize(documents, file.read())
+        ids = token_files.tokenize(documents, file.read(), id_bytes=2)
     archive = new_folder(documents, "token-files")
-    token_files.write_ids(ids, archive)
+    token_files.write_ids(ids, archive, id_bytes=2)
     return token_files.read_ids(spark, archive).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -27,10 +27,12 @@ block.
 from __future__ import annotations
 
 import json
+import os
 import re
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -58,6 +60,7 @@ class WordIds:
     """Ids of texts, asking the tokenizer once for each distinct word."""
 
     def __init__(self, tokenizer: str, limit: int = 500_000) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark keeps the cores busy
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(tokenizer)
         before = json.loads(tokenizer)
@@ -65,6 +68,9 @@ class WordIds:
         #: Other kinds may look across words, so they get whole texts.
         self._by_word = (before.get("normalizer") is None and kind.get("type") == "ByteLevel"
                          and not kind.get("add_prefix_space") and kind.get("use_regex", True))
+        marks = [(t["content"], t["id"]) for t in before["added_tokens"] if t["special"] and not (
+            t["lstrip"] or t["rstrip"] or t["single_word"])]
+        self._mark = marks[0] if marks else None
         self._limit = limit
         self._clear()
 
@@ -75,7 +81,16 @@ class WordIds:
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum())), sizes
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same, with thousands of words in one text: the special token between two keeps them apart."""
+        if self._mark is None or self._mark[0] in "".join(words):
+            return self._encode(words)
+        mark, mark_id = self._mark
+        ids, _ = self._encode([mark.join(words[at:at + 4096]) + mark for at in range(0, len(words), 4096)])
+        ends = np.flatnonzero(ids == mark_id)
+        return ids[ids != mark_id], np.diff(ends, prepend=-1) - 1
 
     def lookup(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and how many each text has."""
@@ -86,12 +101,12 @@ class WordIds:
         words = [WORD.findall(text) for text in texts]
         new = list(set().union(*words).difference(self._index))
         if new:
-            ids, sizes = self._encode(new)
+            ids, sizes = self._encode_words(new)
             self._index.update(zip(new, range(len(self._index), len(self._index) + len(new))))
             self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(sizes)])
             self._ids = np.concatenate([self._ids, ids])
         counts = np.fromiter(map(len, words), np.int64, len(words))
-        at = np.fromiter((self._index[w] for own in words for w in own), np.int64, int(counts.sum()))
+        at = np.fromiter(map(self._index.__getitem__, chain.from_iterable(words)), np.int64, int(counts.sum()))
         sizes = self._starts[at + 1] - self._starts[at]
         ends = np.cumsum(sizes)
         places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self._starts[at] - ends + sizes, sizes)
@@ -99,10 +114,12 @@ class WordIds:
         return self._ids[places], np.diff(of_texts)
 
 
-def tokenize(texts: DataFrame, tokenizer: str, end_id: int = 0, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and ``ids`` (4 little-endian bytes each, the last one ``end_id``) of every text.
+def tokenize(texts: DataFrame, tokenizer: str, end_id: int = 0, key: str = "doc_id", text: str = "text",
+             id_bytes: int = 4) -> DataFrame:
+    """``key`` and ``ids`` (``id_bytes`` little-endian bytes each, the last one ``end_id``) of every text.
 
-    ``tokenizer`` is the JSON text of a tokenizer of the ``tokenizers`` library.
+    ``tokenizer`` is the JSON text of a tokenizer of the ``tokenizers`` library. Two bytes
+    hold the ids of vocabularies of up to 65,536 pieces.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,8 +127,10 @@ def tokenize(texts: DataFrame, tokenizer: str, end_id: int = 0, key: str = "doc_
         for batch in text_slices(batches, "text"):
             ids, sizes = words.lookup([t or "" for t in batch.column("text").to_pylist()])
             ends = np.cumsum(sizes)
-            ids = np.insert(ids, ends, end_id).astype("<u4")
-            offsets = np.append(0, ends + np.arange(1, len(ends) + 1)) * 4
+            ids = np.insert(ids, ends, end_id)
+            if ids.max(initial=0) >> 8 * id_bytes:
+                raise ValueError(f"id {ids.max()} needs more than {id_bytes} bytes")
+            ids, offsets = ids.astype(f"<u{id_bytes}"), np.append(0, ends + np.arange(1, len(ends) + 1)) * id_bytes
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.Array.from_buffers(
                 pa.binary(), len(sizes), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids)])], ["key", "ids"])
 
@@ -216,8 +235,9 @@ def unpack(data: bytes, at: int, numbers: tuple[int, ...], table: Frequencies) -
     return keys, sizes, ids
 
 
-def write_ids(documents: DataFrame, folder: str, key: str = "doc_id", ids: str = "ids", blocks_per_file: int = 16) -> None:
-    """Write the documents' ids in key order to new files in ``folder``."""
+def write_ids(documents: DataFrame, folder: str, key: str = "doc_id", ids: str = "ids", id_bytes: int = 4,
+              blocks_per_file: int = 16) -> None:
+    """Write the documents' ids (``id_bytes`` little-endian bytes each) in key order to new files in ``folder``."""
     rows = stored(documents.select(F.col(key).cast("long").alias("key"), F.col(ids).alias("ids"),
                                    F.monotonically_increasing_id().alias("tie")).where("key is not null"), "token-ids")
 
@@ -225,7 +245,7 @@ def write_ids(documents: DataFrame, folder: str, key: str = "doc_id", ids: str =
         counts = np.zeros(0, np.int64)
         for batch in batches:
             for value in batch.column("ids"):
-                own = np.bincount(np.frombuffer(value.as_buffer(), "<u4"), minlength=len(counts))
+                own = np.bincount(np.frombuffer(value.as_buffer(), f"<u{id_bytes}"), minlength=len(counts))
                 own[:len(counts)] += counts
                 counts = own
         used = np.flatnonzero(counts)
@@ -240,15 +260,15 @@ def write_ids(documents: DataFrame, folder: str, key: str = "doc_id", ids: str =
         coder = Frequencies(*table)
 
         def block() -> pd.DataFrame:
-            data = pack(part, first, np.array(keys, np.int64), np.array([len(w) // 4 for w in waiting]),
-                        np.frombuffer(b"".join(waiting), "<u4"), coder)
+            data = pack(part, first, np.array(keys, np.int64), np.array([len(w) // id_bytes for w in waiting]),
+                        np.frombuffer(b"".join(waiting), f"<u{id_bytes}").astype("<u4"), coder)
             return pd.DataFrame({"block": [data]})
 
         for batch in batches:
             for own_key, own in zip(batch["key"], batch["ids"]):
                 keys.append(own_key)
                 waiting.append(own)
-                size += len(own) // 4
+                size += len(own) // id_bytes
                 if size >= BLOCK_IDS:
                     yield block()
                     first, keys, waiting, size = first + size, [], [], 0
@@ -267,7 +287,7 @@ def read_frequencies(spark: SparkSession, folder: str) -> tuple[np.ndarray, np.n
 
 
 def read_ids(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
-    """``key``, ``start`` (ids of all documents before it) and ``ids`` of every document."""
+    """``key``, ``start`` (ids of all documents before it) and ``ids`` (4 little-endian bytes each) of every document."""
     files = spark.read.format("binaryFile").load(f"{folder}/blocks").select("content")
     table = read_frequencies(spark, folder)
 
