@@ -31,12 +31,13 @@ import os
 import re
 import struct
 import zlib
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.storage import stored
 from ledgerlens.llm.texts import text_slices
 
-LANES, STRIDE = 1024, 256
+LANES, STRIDE = 2048, 256
 BLOCK_IDS = 1 << 20
 BITS = 20
 LOW = np.uint64(1 << 31)  # states stay at or above this
@@ -54,64 +55,115 @@ HEAD_SIZE = struct.calcsize(HEAD)
 MARK, VERSION = b"TIDS", 1
 #: A run of white space with the word after it. No id of a byte-level vocabulary reaches across its beginning.
 WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+#: A space after other white space; texts without one can be split at every space.
+RUNS = [chr(code) + " " for code in range(0x3001) if chr(code).isspace()]
+
+#: How byte-level vocabularies cut texts: contractions, letters, numbers, other signs and white space.
+PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: They write bytes that aren't visible characters of Latin-1 as the characters from 256 on, in order.
+VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTES = dict(zip(sorted(set(range(256)) - VISIBLE), range(256, 512)))
+
+
+def words_of(text: str) -> list[str]:
+    """Parts that can be turned into ids on their own, most often a space and a word."""
+    if "\0" in text or any(run in text for run in RUNS):
+        return WORD.findall(text)
+    return text.replace(" ", "\0 ").split("\0")
+
+
+class Numbers(dict):
+    """Numbers its keys in the order in which they are first asked for."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
+class KnownIds:
+    """The ids of each string, computed once. Emptied when it passes ``limit`` strings, which changes no result."""
+
+    def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int) -> None:
+        self._compute, self._limit = compute, limit
+        self._clear()
+
+    def _clear(self) -> None:
+        self._index = Numbers()
+        self._ids, self._starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def lookup(self, strings: Iterable[str], count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all strings in a row, and how many each has."""
+        if len(self._index) > self._limit:
+            self._clear()
+        known = len(self._index)
+        at = np.fromiter(map(self._index.__getitem__, strings), np.int64, count)
+        if len(self._index) > known:
+            ids, sizes = self._compute(list(islice(self._index, known, None)))
+            self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(sizes)])
+            self._ids = np.concatenate([self._ids, ids])
+        starts, sizes = self._starts[at], np.diff(self._starts)[at]
+        ends = np.cumsum(sizes)
+        return self._ids[np.arange(ends[-1] if count else 0) + np.repeat(starts - ends + sizes, sizes)], sizes
+
+
+def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Sums of runs of ``counts`` values."""
+    return np.diff(np.append(0, np.cumsum(values))[np.append(0, np.cumsum(counts))])
 
 
 class WordIds:
-    """Ids of texts, asking the tokenizer once for each distinct word."""
+    """Ids of texts, equal to the library's.
+
+    Byte-level vocabularies cut texts into pieces that don't affect each other, so each
+    distinct word is cut once and each distinct piece goes through the merges once.
+    """
 
     def __init__(self, tokenizer: str, limit: int = 500_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark keeps the cores busy
         from tokenizers import Tokenizer
-        self._tokenizer = Tokenizer.from_str(tokenizer)
-        before = json.loads(tokenizer)
-        kind = before.get("pre_tokenizer") or {}
+        self._tokenizer, self._parts = Tokenizer.from_str(tokenizer), json.loads(tokenizer)
+        kind = self._parts.get("pre_tokenizer") or {}
         #: Other kinds may look across words, so they get whole texts.
-        self._by_word = (before.get("normalizer") is None and kind.get("type") == "ByteLevel"
+        self._by_word = (self._parts.get("normalizer") is None and kind.get("type") == "ByteLevel"
                          and not kind.get("add_prefix_space") and kind.get("use_regex", True))
-        marks = [(t["content"], t["id"]) for t in before["added_tokens"] if t["special"] and not (
-            t["lstrip"] or t["rstrip"] or t["single_word"])]
-        self._mark = marks[0] if marks else None
-        self._limit = limit
-        self._clear()
-
-    def _clear(self) -> None:
-        self._index: dict[str, int] = {}
-        self._ids, self._starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self._marks = [token["content"] for token in self._parts["added_tokens"]]
+        self._model = self._tokenizer.model
+        self._words, self._pieces = KnownIds(self._cut, limit), KnownIds(self._merge, limit)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The same, with thousands of words in one text: the special token between two keeps them apart."""
-        if self._mark is None or self._mark[0] in "".join(words):
+    def _cut(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of new words. Words between a space and the next keep their pieces when joined."""
+        text = "".join(words)
+        if any(mark in text for mark in self._marks):
             return self._encode(words)
-        mark, mark_id = self._mark
-        ids, _ = self._encode([mark.join(words[at:at + 4096]) + mark for at in range(0, len(words), 4096)])
-        ends = np.flatnonzero(ids == mark_id)
-        return ids[ids != mark_id], np.diff(ends, prepend=-1) - 1
+        apart = [PIECE.findall(word) if word[:1] != " " or word[-1].isspace() else None for word in words]
+        joined = PIECE.findall("".join(word for word, own in zip(words, apart) if own is None))
+        ends = np.cumsum([len(word) if own is None else 0 for word, own in zip(words, apart)])
+        counts = np.diff(np.searchsorted(np.cumsum([len(piece) for piece in joined]), ends, "right"), prepend=0)
+        rest = iter(joined)
+        pieces = [list(islice(rest, n)) if own is None else own for n, own in zip(counts.tolist(), apart)]
+        counts = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        ids, sizes = self._pieces.lookup(chain.from_iterable(pieces), int(counts.sum()))
+        return ids, _sums(sizes, counts)
+
+    def _merge(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [[token.id for token in self._model.tokenize(piece.encode().decode("latin-1").translate(BYTES))]
+                 for piece in pieces]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
 
     def lookup(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and how many each text has."""
         if not self._by_word:
             return self._encode(texts)
-        if len(self._index) > self._limit:
-            self._clear()
-        words = [WORD.findall(text) for text in texts]
-        new = list(set().union(*words).difference(self._index))
-        if new:
-            ids, sizes = self._encode_words(new)
-            self._index.update(zip(new, range(len(self._index), len(self._index) + len(new))))
-            self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(sizes)])
-            self._ids = np.concatenate([self._ids, ids])
+        words = [words_of(text) for text in texts]
         counts = np.fromiter(map(len, words), np.int64, len(words))
-        at = np.fromiter(map(self._index.__getitem__, chain.from_iterable(words)), np.int64, int(counts.sum()))
-        sizes = self._starts[at + 1] - self._starts[at]
-        ends = np.cumsum(sizes)
-        places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self._starts[at] - ends + sizes, sizes)
-        of_texts = np.append(0, ends)[np.append(0, np.cumsum(counts))]
-        return self._ids[places], np.diff(of_texts)
+        ids, sizes = self._words.lookup(chain.from_iterable(words), int(counts.sum()))
+        return ids, _sums(sizes, counts)
 
 
 def tokenize(texts: DataFrame, tokenizer: str, end_id: int = 0, key: str = "doc_id", text: str = "text",
@@ -244,10 +296,10 @@ def write_ids(documents: DataFrame, folder: str, key: str = "doc_id", ids: str =
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for batch in batches:
-            for value in batch.column("ids"):
-                own = np.bincount(np.frombuffer(value.as_buffer(), f"<u{id_bytes}"), minlength=len(counts))
-                own[:len(counts)] += counts
-                counts = own
+            own = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), f"<u{id_bytes}"),
+                              minlength=len(counts))
+            own[:len(counts)] += counts
+            counts = own
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_pydict({"id": used, "n": counts[used]})
 
