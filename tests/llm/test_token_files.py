@@ -61,9 +61,9 @@ def test_blocks_decode_from_every_checkpoint(n, kinds):
 
 
 def test_damage_is_noticed():
-    ids = np.arange(5000, dtype="<u4") % 90
+    ids = np.arange(90_000, dtype="<u4") % 90
     table = token_files.Frequencies(*np.unique(ids, return_counts=True))
-    data = bytearray(token_files.pack(0, 0, np.array([4]), np.array([5000]), ids, table))
+    data = bytearray(token_files.pack(0, 0, np.array([4]), np.array([90_000]), ids, table))
     (at, numbers), = token_files._heads(bytes(data))
     data[-4 * numbers[-1]] ^= 1  # one bit of the first word changed on purpose
     with pytest.raises(ValueError, match="document 4"):
