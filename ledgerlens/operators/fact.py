@@ -152,6 +152,24 @@ def sales_fact(src: Sources) -> DataFrame:
     return build_fact(src)
 
 
+def sold_lines(src: Sources) -> DataFrame:
+    """Every line of the final fact once, also where its product has several rows.
+
+    The dimensions only decide which lines stay (semi joins), so none can repeat a line and
+    no name is carried along.
+    """
+    headers = current_headers(src.order_header, (
+        "order_id", "order_date", "customer_id", "ship_to_address_id", "territory_id"))
+    addresses = dims.resolved_addresses(src).select(F.col("address_id").alias("ship_to_address_id"))
+    headers = (headers.join(src.territory.select("territory_id"), "territory_id", "left_semi")
+               .join(addresses, "ship_to_address_id", "left_semi"))
+    return (distinct_lines(src.order_line)
+            .join(src.product.select("product_id"), "product_id", "left_semi")
+            .join(headers, "order_id")
+            .select("order_line_id", "order_id", "order_date", "customer_id", "product_id", "order_qty",
+                    F.col("line_total").alias("sales_amount")))
+
+
 def sales_fact_with(src: Sources, *extra: str) -> DataFrame:
     """The final fact carrying extra current-header columns for analyses."""
     return build_fact(src, extra=tuple(extra))

@@ -15,10 +15,11 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import dimensions, fact, quality, star
+from ..operators import dimensions, fact, measures, quality, star
 from ..operators.staging import HEADER_COLUMNS
+from ..operators.time_intelligence import dim_date
 from ..schemas import TABLE_NAMES, key_column
-from ..session import shared_dir, workspace
+from ..session import workspace
 from ..sources import Sources, load_sources, read_sources, storage, table_path
 from . import tables
 
@@ -176,19 +177,26 @@ def sales_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.read_fact(spark, paths["fact"])
 
 
-def materialize_star(spark: SparkSession, src: Sources, star_root: str) -> DataFrame:
+def source_state(spark: SparkSession, source_dir: str) -> str:
+    """A digest that changes with the files of the tables behind the fact."""
+    stamps = [storage.content_stamp(spark, table_path(source_dir, name)) for name in fact.FACT_SOURCE_TABLES]
+    return hashlib.sha1(json.dumps(stamps).encode()).hexdigest()
+
+
+def materialize_star(spark: SparkSession, src: Sources, star_root: str, inputs: str = "") -> DataFrame:
     """Snapshot the four star tables; return each table's row count as read back.
 
-    The fact is checkpointed once into the shared folder, so the three star
-    tables derived from it do not recompute the joins.
+    The fact is joined and written once. The dates and places come from what was written.
+    ``inputs`` is kept with the snapshot, to tell later whether it is current.
     """
-    shared_dir(spark)
-    fact_rows = fact.sales_fact(src).checkpoint()
-    parts = star.star_schema(src, fact_rows)
-    snapshot = tables.write_snapshot(parts, star_root, partition_by={"fact_sales": "order_year"})
-    # The schema is given, because a star without fact rows has no file to take it from.
-    written = {name: spark.read.schema(parts[name].schema).parquet(f"{snapshot}/{name}")
-               for name in star.STAR_TABLES}
+    snapshot = storage.new_version_path(spark, star_root)
+    written = {"fact_sales": tables.write_table(star.fact_sales(fact.sales_fact(src)), f"{snapshot}/fact_sales",
+                                                "order_year")}
+    parts = {"dim_date": dim_date(written["fact_sales"].withColumn("order_date", F.col("date"))),
+             "dim_product": star.dim_product(src), "dim_geography": star.geography_of(written["fact_sales"])}
+    for name, part in parts.items():
+        written[name] = tables.write_table(part, f"{snapshot}/{name}")
+    tables.finish_snapshot(spark, snapshot, inputs)
     return tables.row_counts(spark, written, "table_name")
 
 
@@ -197,7 +205,7 @@ def read_star(spark: SparkSession, star_root: str) -> dict[str, DataFrame]:
     snapshot = tables.latest_snapshot(spark, star_root)
     if snapshot is None:
         raise FileNotFoundError(f"no complete star snapshot under {star_root}")
-    out = {name: spark.read.parquet(f"{snapshot}/{name}") for name in star.STAR_TABLES}
+    out = {name: spark.read.schema(schema).parquet(f"{snapshot}/{name}") for name, schema in star.STAR_SCHEMAS.items()}
     out["fact_sales"] = out["fact_sales"].select(*star.FACT_SALES_COLUMNS)
     return out
 
@@ -205,7 +213,28 @@ def read_star(spark: SparkSession, star_root: str) -> dict[str, DataFrame]:
 def materialize_star_job(spark: SparkSession, source_dir: str) -> DataFrame:
     paths = _paths(spark, source_dir)
     return materialize_star(spark, read_sources(spark, source_dir, fact.FACT_SOURCE_TABLES),
-                            paths["star"])
+                            paths["star"], source_state(spark, source_dir))
+
+
+def current_star(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The saved star of the extracts; saved anew only if their files changed since."""
+    root, state = _paths(spark, source_dir)["star"], source_state(spark, source_dir)
+    snapshot = tables.latest_snapshot(spark, root)
+    if snapshot is None or tables.snapshot_inputs(spark, snapshot) != state:
+        materialize_star(spark, read_sources(spark, source_dir, fact.FACT_SOURCE_TABLES), root, state)
+    return read_star(spark, root)
+
+
+def snapshot_dashboard_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nine measures per year, category, size and territory, from the saved star alone."""
+    return star.yearly_dashboard(current_star(spark, source_dir))
+
+
+def measure_slicing_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All nine measures by quarter, product size and country for categorised sales: a typical dashboard slice."""
+    rows = star.measure_rows(current_star(spark, source_dir), ["size", "category", "country_region"])
+    return measures.evaluate(rows, measures.MEASURES, by=["year_quarter", "size", "country_region"],
+                             row_filter=F.col("category") != "No Category")
 
 
 def publish_analytics_views(spark: SparkSession, src: Sources, fact_path: str,

@@ -12,9 +12,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import analyses, approx, dimensions, fact, measures, quality, star
+from ..operators import (analyses, approx, baskets, dimensions, fact, margins, measures, quality, restatement,
+                         star)
 from ..operators import time_intelligence as ti
 from ..operators.staging import current_headers, distinct_lines
+from ..session import shared_dir
 from ..sources import Sources, read_sources
 
 FACT_TABLES = fact.FACT_SOURCE_TABLES
@@ -214,13 +216,6 @@ def evaluate_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     return ti.measures_by_year_and_category(_fact(spark, source_dir))
 
 
-def measure_slicing(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All nine measures by quarter and country for categorised sales: a typical dashboard slice."""
-    return measures.evaluate(_fact(spark, source_dir), measures.MEASURES,
-                             by=["year_quarter", "country_region"],
-                             row_filter=F.col("product_category").isNotNull())
-
-
 def sales_last_year_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month-to-date comparison: days 1-15 of every month against the same days a year earlier."""
     return ti.sales_last_year_any_period(_fact(spark, source_dir), by=["order_year", "order_month"],
@@ -352,3 +347,28 @@ def approx_line_margin_percentiles(spark: SparkSession, source_dir: str) -> Data
 
 def frequent_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.frequent_products(_fact(spark, source_dir))
+
+
+# -- margins, restatements and baskets ---------------------------------------------
+
+def margin_at_sale_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profit per year and product at the standard cost in force when each line was sold."""
+    return margins.margin_at_sale_cost(_src(spark, source_dir, FACT_TABLES))
+
+
+def profit_change_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What changed each category's profit from year to year: volume, price, cost or range."""
+    src = _src(spark, source_dir, FACT_TABLES)
+    return margins.profit_change_bridge(margins.margin_at_sale_cost(src), margins.product_categories(src))
+
+
+def month_close_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's sales as known when it closed, against today's."""
+    return restatement.month_close_restatement(_src(spark, source_dir, FACT_TABLES))
+
+
+def bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that at least 1% of all orders hold together."""
+    shared_dir(spark)
+    return baskets.bought_together(
+        baskets.order_products(fact.sold_lines(_src(spark, source_dir, FACT_TABLES))).checkpoint())

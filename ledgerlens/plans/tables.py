@@ -176,6 +176,13 @@ def publish_view(spark: SparkSession, name: str, path: str, columns: tuple[str,
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {cols} FROM parquet.`{path}`")
 
 
+def write_table(df: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as a new table and read it back (with its schema, so also without rows)."""
+    writer = df.write.mode("errorifexists")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(*df.columns)
+
+
 def write_snapshot(tables: dict[str, DataFrame], root: str,
                    partition_by: dict[str, str] | None = None) -> str:
     """Write several tables as one new snapshot; readers see it only once complete.
@@ -186,14 +193,20 @@ def write_snapshot(tables: dict[str, DataFrame], root: str,
     spark = next(iter(tables.values())).sparkSession
     snapshot = storage.new_version_path(spark, root)
     for name, df in tables.items():
-        writer = df.write.mode("errorifexists")
-        if partition_by and name in partition_by:
-            writer = writer.partitionBy(partition_by[name])
-        writer.parquet(f"{snapshot}/{name}")
-    storage.write_text(spark, f"{snapshot}/{storage.SUCCESS}", "")
+        write_table(df, f"{snapshot}/{name}", (partition_by or {}).get(name))
+    finish_snapshot(spark, snapshot)
     return snapshot
 
 
+def finish_snapshot(spark: SparkSession, snapshot: str, inputs: str = "") -> None:
+    """Make a snapshot visible; ``inputs`` tells later what it was made from."""
+    storage.write_text(spark, f"{snapshot}/{storage.SUCCESS}", inputs)
+
+
+def snapshot_inputs(spark: SparkSession, snapshot: str) -> str | None:
+    return storage.read_text(spark, f"{snapshot}/{storage.SUCCESS}")
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     return storage.latest_version_path(spark, root)
 

@@ -74,6 +74,18 @@ def stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
     return int(status.getLen()), int(status.getModificationTime())
 
 
+def content_stamp(spark: SparkSession, path: str) -> str:
+    """A short text that changes when files are added to, replaced or removed under ``path``.
+
+    The file system sums the files up itself, so no listing reaches Python.
+    """
+    fs, hpath = _path(spark, path)
+    if not fs.exists(hpath):
+        return "absent"
+    summary, status = fs.getContentSummary(hpath), fs.getFileStatus(hpath)
+    return f"{summary.getFileCount()}-{summary.getLength()}-{status.getModificationTime()}"
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file in one call (used for stage markers)."""
     fs, hpath = _path(spark, path)

@@ -6,11 +6,15 @@ import pytest
 
 from compare import assert_same_rows, duck
 from ledgerlens.operators import analyses as A
+from ledgerlens.operators import baskets as B
 from ledgerlens.operators import dimensions as D
 from ledgerlens.operators import fact as FA
+from ledgerlens.operators import margins as MA
 from ledgerlens.operators import quality as Q
+from ledgerlens.operators import restatement as RE
 from ledgerlens.operators import star as ST
 from ledgerlens.operators import time_intelligence as TI
+from ledgerlens.plans import jobs as J
 from ledgerlens.plans import reports as R
 
 CASES = [
@@ -77,6 +81,11 @@ CASES = [
     (R.customer_repeat_rate, A.CUSTOMER_REPEAT_RATE_SQL),
     (R.category_mix_shift, A.CATEGORY_MIX_SHIFT_SQL),
     (R.source_link_audit, Q.SOURCE_LINK_AUDIT_SQL),
+    (R.margin_at_sale_cost, MA.MARGIN_AT_SALE_COST_SQL),
+    (R.profit_change_bridge, MA.PROFIT_CHANGE_BRIDGE_SQL),
+    (R.month_close_restatement, RE.MONTH_CLOSE_RESTATEMENT_SQL),
+    (R.bought_together, B.BOUGHT_TOGETHER_SQL),
+    (J.snapshot_dashboard_job, ST.YEARLY_DASHBOARD_SQL),
     (R.daily_sales_last_year, TI.DAILY_SALES_LAST_YEAR_SQL),
 ]
 
