@@ -29,13 +29,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.bloom import may_be_in
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.storage import stored
-from ledgerlens.llm.texts import WordValues, gram_hashes, in_chunks, sorted_groups, word_hashes
+from ledgerlens.llm.texts import WordValues, gram_hashes, in_chunks, sorted_groups, text_slices, word_hashes
 
 BANDS, ROWS = 20, 4
 TILE = 512
@@ -66,20 +67,21 @@ def _sketches(texts: DataFrame, key: str, text: str, size: int) -> DataFrame:
     factors = draw.integers(0, 2 ** 31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
     shifts = draw.integers(0, 2 ** 32, BANDS * ROWS, np.uint32)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = WordValues(word_hashes)
-        for batch in batches:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = WordValues(word_hashes, limit=250_000)
+        for batch in text_slices(batches, "text"):
             hashes, bands = [], []
-            for chunk in in_chunks(batch["text"]):
-                for grams in _grams(chunk, table, size):
-                    mixed = grams * np.uint64(0xD6E8FEB86659FD93)
-                    mixed ^= mixed >> np.uint64(29)
-                    total = (mixed * np.uint64(0xC2B2AE3D27D4EB4F)).sum(dtype=np.uint64) + np.uint64(len(grams))
-                    hashes.append(np.int64(total.astype(np.int64)) if len(grams) else None)
-                    bands.append(_min_hashes(grams, factors, shifts).view(np.int64) if len(grams) else None)
-            yield pd.DataFrame({"id": batch["id"], "set_hash": pd.array(hashes, "Int64"), "bands": bands})
-
-    return texts.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).mapInPandas(
+            for grams in _grams([t or "" for t in batch.column("text").to_pylist()], table, size):
+                mixed = grams * np.uint64(0xD6E8FEB86659FD93)
+                mixed ^= mixed >> np.uint64(29)
+                total = (mixed * np.uint64(0xC2B2AE3D27D4EB4F)).sum(dtype=np.uint64) + np.uint64(len(grams))
+                hashes.append(int(total.astype(np.int64)) if len(grams) else None)
+                bands.append(_min_hashes(grams, factors, shifts).view(np.int64) if len(grams) else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(hashes, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
+                ["id", "set_hash", "bands"])
+
+    return texts.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(
         run, "id long, set_hash long, bands array<long>")
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from ledgerlens.llm.texts import WordValues, in_chunks
+from ledgerlens.llm.texts import WordValues, in_chunks, text_slices
 
 WIDTH = 24
 SYMBOLS = 64
@@ -238,7 +238,7 @@ def drop_toxic(texts: DataFrame, model: ToxicityModel, text: str = "text", thres
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _word_margins(model)
-        for batch in batches:
+        for batch in text_slices(batches, text):
             column = batch.column(batch.schema.get_field_index(text))
             yield batch.filter(pa.array(_scores(column.to_pylist(), model, table) < threshold))
 
