@@ -8,8 +8,8 @@ works on the Nystrom features of that kernel, its similarities to a few hundred
 landmark words. Because the kernel is a sum over triples, the trained machine
 equals one weight for each triple, which is what scoring reads.
 
-A text is as toxic as its worst word. Labels belong to texts, so training picks
-the word that speaks for each toxic text, fits, and picks again.
+A text is judged by how many of its words insult, and by their share. Labels belong to
+texts, so training first looks for parts of words that set toxic texts apart.
 
 Defined results: NULL and empty texts, and texts without letters, score as a
 text without any insult. Without toxic or without harmless examples every text
@@ -38,17 +38,19 @@ SYMBOLS = 64
 DECAY = 0.6
 #: Distances from a triple's first letter to its second and from there to its third.
 STEPS = [(a, b) for a in range(1, 5) for b in range(1, 5) if a + b <= 5]
+#: A part of a word marks insults if at least so many toxic texts hold it and by so many standard errors more.
+LEAST, SURE = 3, 6.0
 #: Letters spelled out one by one: at least four single characters in a row.
 SPELLED = re.compile(r"(?<!\S)\w(?:[ \t]\w(?!\S)){3,}")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each letter triple, an offset, and the slope and offset of the probability."""
+    """A weight for each letter triple, an offset, and the slopes and offset of the probability."""
 
     triples: np.ndarray
     offset: float
-    slope: float
+    slopes: tuple[float, ...]
     shift: float
 
 
@@ -103,7 +105,7 @@ def margins(words: list[str], triples: np.ndarray, offset: float) -> np.ndarray:
     return out
 
 
-def _fit_machine(words: list[str], toxic: np.ndarray, landmarks: list[str]) -> tuple[np.ndarray, float]:
+def _fit_machine(words: list[str], toxic: np.ndarray, weights: np.ndarray, landmarks: list[str]) -> tuple[np.ndarray, float]:
     """Weights of all triples and the offset, learned from labelled words."""
     marks, _ = _letters([w[:WIDTH] for w in landmarks])
     features = np.unique(np.concatenate([c.ravel() for c, _ in _triples(marks)]))
@@ -130,7 +132,7 @@ def _fit_machine(words: list[str], toxic: np.ndarray, landmarks: list[str]) -> t
     to_features = vectors[:, kept] / np.sqrt(values[kept])
     x = np.hstack([kernel @ to_features, np.ones((len(words), 1))])
     y = np.where(toxic, 1.0, -1.0)
-    cost = np.where(toxic, 0.5 / max(toxic.sum(), 1), 0.5 / max((~toxic).sum(), 1)) * len(words)
+    cost = weights * np.where(toxic, 0.5 / weights[toxic].sum(), 0.5 / max(weights[~toxic].sum(), 1)) * len(words)
     ridge = np.eye(x.shape[1])
     ridge[-1, -1] = 1e-6
     machine, active = np.zeros(x.shape[1]), np.ones(len(words), bool)
@@ -146,75 +148,129 @@ def _fit_machine(words: list[str], toxic: np.ndarray, landmarks: list[str]) -> t
     return triples, float(machine[-1])
 
 
-def _parts(word: str, size: int = 4) -> list[str]:
-    word = word if word.isalpha() else "".join(filter(str.isalpha, word))
-    return [word[i:i + size] for i in range(len(word) - size + 1)]
-
-
-def _first_guess(bags: list[list[str]], toxic: np.ndarray) -> list[str]:
-    """For each toxic text the word with the four letters that most sets toxic texts apart; none if fewer
-    than one toxic text in fifty has them."""
-    worth: Counter = Counter()
-    costs = max(2.0, 5 * toxic.sum() / max((~toxic).sum(), 1))
-    for bag, bad in zip(bags, toxic):
-        for part in {part for word in bag for part in _parts(word)}:
-            worth[part] += 1 if bad else -costs
-    guesses = []
-    for bag in (bag for bag, bad in zip(bags, toxic) if bad):
-        best, word = max(((max((worth[part] for part in _parts(w)), default=0), w) for w in bag), default=(0, ""))
-        if best >= max(2.0, 0.02 * toxic.sum()):
-            guesses.append(word)
-    return guesses
-
-
-def fit(sample: DataFrame, landmarks: int = 300, rounds: int = 2) -> ToxicityModel:
+def _part_codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all parts of four to seven letters, word ends included, and the word of each."""
+    marked = ["\1" + (word if word.isalpha() else "".join(filter(str.isalpha, word))) + "\2" for word in words]
+    letters = np.frombuffer("".join(marked).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+    owner = np.repeat(np.arange(len(words)), [len(word) for word in marked])
+    codes, owners = [], []
+    for size in range(4, 8):
+        n = max(len(letters) - size + 1, 0)
+        code = np.full(n, size, np.uint64)
+        for i in range(size):
+            code = (code ^ letters[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
+            code ^= code >> np.uint64(29)
+        whole = owner[:n] == owner[size - 1:size - 1 + n]
+        codes.append(code[whole])
+        owners.append(owner[:n][whole])
+    return np.concatenate(codes), np.concatenate(owners)
+
+
+def _first_guess(bags: list[list[str]], toxic: np.ndarray) -> tuple[set[str], set[str]]:
+    """Likely insults, and all words that share a part with them and aren't usual in harmless texts.
+
+    A part of a word counts if toxic texts hold it more often than harmless ones by far more
+    than chance (``SURE`` standard errors). Texts that have such a part are explained; the
+    rest is searched again by itself, so a rare insult needn't compete with frequent ones.
+    """
+    words = sorted(set().union(*bags))
+    number = {word: i for i, word in enumerate(words)}
+    codes, owner = _part_codes(words)
+    _, codes = np.unique(codes, return_inverse=True)
+    order = np.argsort(owner, kind="stable")
+    codes, starts = codes[order], np.searchsorted(owner[order], np.arange(len(words) + 1))
+    parts = [np.unique(np.concatenate([codes[starts[number[w]]:starts[number[w] + 1]] for w in bag] or [codes[:0]]))
+             for bag in bags]
+    count = lambda chosen: np.bincount(np.concatenate([codes[:0], *chosen]), minlength=len(codes))
+    clean = count([own for own, bad in zip(parts, toxic) if not bad])
+    n_clean, open_, strong = int((~toxic).sum()), np.flatnonzero(toxic), np.zeros(len(codes))
+    insults: set[str] = set()
+    while len(open_) >= LEAST:
+        held = count([parts[i] for i in open_])
+        rate = (held + clean) / (len(open_) + n_clean)
+        error = np.sqrt(np.maximum(rate * (1 - rate), 1e-9) * (1 / len(open_) + 1 / n_clean))
+        sure = np.where(held >= LEAST, (held / len(open_) - clean / n_clean) / error, 0)
+        best = np.array([sure[parts[i]].max(initial=0) for i in open_])
+        if best.max() < SURE:
+            break
+        for i, top in zip(open_, best):
+            if top >= SURE:
+                own = {w: sure[codes[starts[number[w]]:starts[number[w] + 1]]].max(initial=0) for w in bags[i]}
+                insults |= {w for w, value in own.items() if value >= max(SURE, 0.8 * top)}
+        strong = np.maximum(strong, sure)
+        open_ = open_[best < SURE]
+    held = [Counter(w for bag, bad in zip(bags, toxic) if bad == side for w in bag) for side in (True, False)]
+    usual = {w for w in words if held[1][w] * toxic.sum() >= held[0][w] * n_clean}
+    alike = {w for i, w in enumerate(words) if strong[codes[starts[i]:starts[i + 1]]].max(initial=0) >= SURE}
+    return insults - usual, alike - usual
+
+
+def fit(sample: DataFrame, landmarks: int = 300) -> ToxicityModel:
     """Learn from a bounded sample with columns text and label (1: toxic)."""
     rows = sample.select("text", F.col("label").cast("int").alias("label")).distinct().toPandas()
-    bags = [words_of(t) for t in rows["text"]]
-    toxic = rows["label"].to_numpy() == 1
-    if not len(rows) or toxic.all() or not toxic.any():
-        return ToxicityModel(np.zeros(SYMBOLS ** 3, np.float32), 0.0, 0.0, -np.inf)
-    harmless = Counter(word for bag, bad in zip(bags, toxic) if not bad for word in bag)
+    return fit_texts(rows["text"].tolist(), rows["label"].to_numpy() == 1, landmarks)
+
+
+def fit_texts(texts: list[str], toxic: np.ndarray, landmarks: int = 300) -> ToxicityModel:
+    bags = [words_of(t) for t in texts]
+    nothing = ToxicityModel(np.zeros(SYMBOLS ** 3, np.float32), 0.0, (0.0, 0.0), -np.inf)
+    if not len(texts) or toxic.all() or not toxic.any():
+        return nothing
+    insults, alike = _first_guess(bags, toxic)
+    if not insults:
+        return nothing
+    harmless = Counter(word for bag, bad in zip(bags, toxic) if not bad for word in bag if word not in alike)
     common = sorted(harmless, key=lambda w: (-harmless[w], w))
-    harmless_words = common[:2500] + common[2500::max(1, len(common) // 2500)]
-    speaking = _first_guess(bags, toxic)
-    for _ in range(rounds):
-        insults = sorted({w for w in speaking if w and not harmless[w]})
-        if not insults:
-            return ToxicityModel(np.zeros(SYMBOLS ** 3, np.float32), 0.0, 0.0, -np.inf)
-        words = insults + harmless_words
-        step = max(1, 2 * len(insults) // landmarks)
-        marks = insults[::step] + harmless_words[::max(1, 2 * len(harmless_words) // landmarks)]
-        triples, offset = _fit_machine(words, np.arange(len(words)) < len(insults), marks)
+    marked, plain = sorted(insults), common[:2500] + common[2500::max(1, len(common) // 2500)]
+    marked = marked[::max(1, len(marked) // 2500)]
+    hard: list[str] = []
+    for _ in range(3):
+        words = marked + plain
+        marks = hard + marked[::max(1, 2 * len(marked) // landmarks)] + plain[::max(1, 2 * len(plain) // landmarks)]
+        # A mistake on a word costs more the more texts hold it.
+        weights = np.sqrt([1.0] * len(marked) + [harmless[w] for w in plain])
+        triples, offset = _fit_machine(words, np.arange(len(words)) < len(marked), weights, marks)
         table = WordValues(lambda new: margins(new, triples, offset), limit=10 ** 9)
         indexes, values = table.lookup(bags)
-        worst = np.array([values[i].max() if len(i) else -1.0 for i in indexes])
-        speaking = [bag[int(values[i].argmax())] for bag, i, bad, w in zip(bags, indexes, toxic, worst) if bad and w > 0]
         # The harmless words that look most like insults join the examples.
-        confusing = [bag[int(values[i].argmax())] for bag, i, bad in zip(bags, indexes, toxic) if not bad and bag]
-        harmless_words = sorted(set(harmless_words) | set(confusing))
-    slope, shift = _probability(worst, toxic)
-    return ToxicityModel(triples, offset, slope, shift)
+        confusing = {max(own, key=own.get) for bag, i, bad in zip(bags, indexes, toxic) if not bad
+                     and (own := {w: v for w, v in zip(bag, values[i]) if w not in alike})}
+        plain = sorted({*plain, *confusing})
+        # Those that most texts hold become landmarks, or the machine couldn't tell them apart.
+        lost = dict(zip(plain, np.sqrt([harmless[w] for w in plain]) * (margins(plain, triples, offset) + 1)))
+        hard = sorted({*hard, *sorted(lost, key=lost.get)[-landmarks // 4:]})
+    slopes, shift = _probability(np.array([_evidence(values[i]) for i in indexes]), toxic)
+    return ToxicityModel(triples, offset, slopes, shift)
+
+
+def _evidence(values: np.ndarray) -> tuple[float, float]:
+    """How many of a text's words insult, and their share.
+
+    In some languages harmless words are built like insults, so one of them in a long text
+    says little and many say much.
+    """
+    insulting = np.clip(2 * values, 0, 1).sum()  # words near the border count in part
+    return float(np.log1p(insulting)), float(np.log1p(100 * insulting / max(len(values), 1)))
 
 
-def _probability(worst: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve from a text's worst margin to its label."""
-    x = np.stack([np.clip(worst, -3, 3), np.ones(len(worst))], 1)
+def _probability(evidence: np.ndarray, toxic: np.ndarray) -> tuple[tuple[float, ...], float]:
+    """Slopes and offset of the logistic curve from a text's evidence to its label."""
+    x = np.column_stack([evidence, np.ones(len(evidence))])
     target = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
-    w = np.array([1.0, 0.0])
+    w = np.zeros(x.shape[1])
     for _ in range(50):
-        p = 1 / (1 + np.exp(-x @ w))
-        grad = x.T @ (p - target) + 1e-3 * w
-        w = w - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), grad)
-    return float(max(w[0], 0.0)), float(w[1])
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        grad = x.T @ (p - target) + 1e-2 * w
+        w = w - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(len(w)), grad)
+    return tuple(map(float, w[:-1])), float(w[-1])
 
 
 def _scores(texts: Sequence[str | None], model: ToxicityModel, table: WordValues) -> np.ndarray:
-    worst = []
+    evidence = []
     for chunk in in_chunks(texts):
         indexes, values = table.lookup([words_of(t) for t in chunk])
-        worst += [values[i].max() if len(i) else -3.0 for i in indexes]
-    return 1 / (1 + np.exp(-(model.slope * np.clip(np.array(worst, np.float64), -3, 3) + model.shift)))
+        evidence += [_evidence(values[i]) for i in indexes]
+    return 1 / (1 + np.exp(-(np.array(evidence, np.float64).reshape(-1, 2) @ model.slopes + model.shift)))
 
 
 def _word_margins(model: ToxicityModel) -> WordValues:
