@@ -40,6 +40,7 @@ DECAY = 0.6
 STEPS = [(a, b) for a in range(1, 5) for b in range(1, 5) if a + b <= 5]
 #: A part of a word marks insults if at least so many toxic texts hold it and by so many standard errors more.
 LEAST, SURE = 3, 6.0
+PARTS = 1 << 23  # codes of parts
 #: Letters spelled out one by one: at least four single characters in a row.
 SPELLED = re.compile(r"(?<!\S)\w(?:[ \t]\w(?!\S)){3,}")
 
@@ -152,7 +153,7 @@ def _part_codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Codes of all parts of four to seven letters, word ends included, and the word of each."""
     marked = ["\1" + (word if word.isalpha() else "".join(filter(str.isalpha, word))) + "\2" for word in words]
     letters = np.frombuffer("".join(marked).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
-    owner = np.repeat(np.arange(len(words)), [len(word) for word in marked])
+    owner = np.repeat(np.arange(len(words), dtype=np.int32), [len(word) for word in marked])
     codes, owners = [], []
     for size in range(4, 8):
         n = max(len(letters) - size + 1, 0)
@@ -161,11 +162,20 @@ def _part_codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
             code = (code ^ letters[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
             code ^= code >> np.uint64(29)
         whole = owner[:n] == owner[size - 1:size - 1 + n]
-        codes.append(code[whole])
+        codes.append((code[whole] % np.uint64(PARTS)).astype(np.int32))
         owners.append(owner[:n][whole])
     return np.concatenate(codes), np.concatenate(owners)
 
 
+def _strongest(words: list[str], strength: np.ndarray) -> np.ndarray:
+    """The greatest strength among each word's parts."""
+    out = np.zeros(len(words), np.float32)
+    for at in range(0, len(words), 10_000):
+        codes, owner = _part_codes(words[at:at + 10_000])
+        np.maximum.at(out, at + owner, strength[codes])
+    return out
+
+
 def _first_guess(bags: list[list[str]], toxic: np.ndarray) -> tuple[set[str], set[str]]:
     """Likely insults, and all words that share a part with them and aren't usual in harmless texts.
 
@@ -173,35 +183,36 @@ def _first_guess(bags: list[list[str]], toxic: np.ndarray) -> tuple[set[str], se
     than chance (``SURE`` standard errors). Texts that have such a part are explained; the
     rest is searched again by itself, so a rare insult needn't compete with frequent ones.
     """
-    words = sorted(set().union(*bags))
-    number = {word: i for i, word in enumerate(words)}
-    codes, owner = _part_codes(words)
-    _, codes = np.unique(codes, return_inverse=True)
-    order = np.argsort(owner, kind="stable")
-    codes, starts = codes[order], np.searchsorted(owner[order], np.arange(len(words) + 1))
-    parts = [np.unique(np.concatenate([codes[starts[number[w]]:starts[number[w] + 1]] for w in bag] or [codes[:0]]))
-             for bag in bags]
-    count = lambda chosen: np.bincount(np.concatenate([codes[:0], *chosen]), minlength=len(codes))
-    clean = count([own for own, bad in zip(parts, toxic) if not bad])
-    n_clean, open_, strong = int((~toxic).sum()), np.flatnonzero(toxic), np.zeros(len(codes))
+    clean, parts = np.zeros(PARTS, np.int32), {}
+    for i, (bag, bad) in enumerate(zip(bags, toxic)):
+        own = np.unique(_part_codes(bag)[0])
+        if bad:
+            parts[i] = own
+        else:
+            clean[own] += 1
+    n_clean, open_, strong = int((~toxic).sum()), list(parts), np.zeros(PARTS, np.float32)
     insults: set[str] = set()
     while len(open_) >= LEAST:
-        held = count([parts[i] for i in open_])
-        rate = (held + clean) / (len(open_) + n_clean)
+        held = np.zeros(PARTS, np.int32)
+        for i in open_:
+            held[parts[i]] += 1
+        seen, sure = np.flatnonzero(held >= LEAST), np.zeros(PARTS, np.float32)
+        rate = (held[seen] + clean[seen]) / (len(open_) + n_clean)
         error = np.sqrt(np.maximum(rate * (1 - rate), 1e-9) * (1 / len(open_) + 1 / n_clean))
-        sure = np.where(held >= LEAST, (held / len(open_) - clean / n_clean) / error, 0)
-        best = np.array([sure[parts[i]].max(initial=0) for i in open_])
-        if best.max() < SURE:
+        sure[seen] = (held[seen] / len(open_) - clean[seen] / n_clean) / error
+        best = {i: sure[parts[i]].max(initial=0) for i in open_}
+        explained = [i for i in open_ if best[i] >= SURE]
+        if not explained:
             break
-        for i, top in zip(open_, best):
-            if top >= SURE:
-                own = {w: sure[codes[starts[number[w]]:starts[number[w] + 1]]].max(initial=0) for w in bags[i]}
-                insults |= {w for w, value in own.items() if value >= max(SURE, 0.8 * top)}
+        for i in explained:
+            values = _strongest(bags[i], sure)
+            insults |= {w for w, value in zip(bags[i], values) if value >= max(SURE, 0.8 * best[i])}
         strong = np.maximum(strong, sure)
-        open_ = open_[best < SURE]
-    held = [Counter(w for bag, bad in zip(bags, toxic) if bad == side for w in bag) for side in (True, False)]
-    usual = {w for w in words if held[1][w] * toxic.sum() >= held[0][w] * n_clean}
-    alike = {w for i, w in enumerate(words) if strong[codes[starts[i]:starts[i + 1]]].max(initial=0) >= SURE}
+        open_ = [i for i in open_ if best[i] < SURE]
+    held_by = [Counter(w for bag, bad in zip(bags, toxic) if bad == side for w in bag) for side in (True, False)]
+    words = list(held_by[0] | held_by[1])
+    usual = {w for w in words if held_by[1][w] * toxic.sum() >= held_by[0][w] * n_clean}
+    alike = {w for w, value in zip(words, _strongest(words, strong)) if value >= SURE}
     return insults - usual, alike - usual
 
 
