@@ -68,7 +68,7 @@ def _sketches(texts: DataFrame, key: str, text: str, size: int) -> DataFrame:
     shifts = draw.integers(0, 2 ** 32, BANDS * ROWS, np.uint32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordValues(word_hashes, limit=250_000)
+        table = WordValues(word_hashes, limit=100_000)
         for batch in text_slices(batches, "text"):
             hashes, bands = [], []
             for grams in _grams([t or "" for t in batch.column("text").to_pylist()], table, size):

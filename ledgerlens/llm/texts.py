@@ -53,7 +53,7 @@ def in_chunks(texts: Sequence[str | None], chars: int = 2_000_000) -> Iterator[l
         yield run
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], text: str, size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], text: str, size: int = 500_000) -> Iterator[pa.RecordBatch]:
     """The same rows in runs of whole rows with about ``size`` bytes of text each.
 
     Python objects are made of one run at a time, which bounds a worker's memory
