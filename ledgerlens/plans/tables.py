@@ -112,22 +112,27 @@ def write_fact_partitions(fact: DataFrame, fact_path: str, years: list[int] | No
     re-run replaces the same years again and completes the table. Replaced
     years that no longer have rows end up empty.
     """
-    present = Observation()
     # Range partitioning gives each task a slice of one year, so a year is written
     # by many tasks and each task writes few files; the line id splits a hot order.
-    (fact.withColumn(PARTITION_COLUMN, F.year("order_date"))
-     .repartitionByRange(PARTITION_COLUMN, "order_id", "order_line_id")
-     .observe(present, F.collect_set(PARTITION_COLUMN).alias("years"))
+    replace_years(fact.withColumn(PARTITION_COLUMN, F.year("order_date"))
+                  .repartitionByRange(PARTITION_COLUMN, "order_id", "order_line_id"), fact_path, years)
+
+
+def replace_years(rows: DataFrame, path: str, years: list[int] | None = None) -> None:
+    """Write rows with an ``order_year`` column in place of the given years' (default: all) rows at ``path``."""
+    present = Observation()
+    (rows.observe(present, F.collect_set(PARTITION_COLUMN).alias("years"))
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION_COLUMN)
-     .parquet(fact_path))
-    spark, prefix = fact.sparkSession, f"{PARTITION_COLUMN}="
-    stored = {int(name.removeprefix(prefix)) for name in storage.child_names(spark, fact_path)
+     .parquet(path))
+    spark, prefix = rows.sparkSession, f"{PARTITION_COLUMN}="
+    stored = {int(name.removeprefix(prefix)) for name in storage.child_names(spark, path)
               if name.startswith(prefix) and name.removeprefix(prefix).isdecimal()}
     replaced = stored if years is None else stored & set(years)
+    nothing = spark.createDataFrame([], rows.drop(PARTITION_COLUMN).schema)
     for year in sorted(replaced - set(present.get["years"] or [])):
-        spark.createDataFrame([], fact.schema).write.mode("overwrite").parquet(f"{fact_path}/{prefix}{year}")
+        nothing.write.mode("overwrite").parquet(f"{path}/{prefix}{year}")
 
 
 def _stored_fact(spark: SparkSession, fact_path: str) -> DataFrame:

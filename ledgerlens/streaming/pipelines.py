@@ -118,9 +118,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, dims: Sour
     if with_daily:
         written = tables.read_fact_years(spark, targets.fact, years)
         daily = time_intelligence.daily_sales_by_territory(written)
-        (daily.withColumn("order_year", F.year("order_day"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("order_year").parquet(targets.daily_sales))
+        tables.replace_years(daily.withColumn("order_year", F.year("order_day")), targets.daily_sales, years)
 
 
 def run_stream(spark: SparkSession, source_dir: str, targets: FactStreamTargets,

@@ -112,3 +112,19 @@ def test_restarted_stream_adds_nothing(spark, source):
     path, con = source
     pipelines.stream_fact_lines_job(spark, path)
     assert_same_rows(pipelines.stream_fact_lines_job(spark, path), con, FA.SALES_FACT_SQL)
+
+
+def test_daily_sales_follow_orders_that_leave_a_year(spark, small_dir, scratch):
+    """Lines first, then headers and, in a later micro-batch, revisions that move all orders of 2021."""
+    src = read_sources(spark, small_dir)
+    for name in FA.FACT_SOURCE_TABLES:
+        src.table(name).coalesce(1).write.parquet(f"{scratch}/in/{name}.parquet")
+    targets = pipelines.FactStreamTargets(f"{scratch}/out")
+    pipelines.run_stream(spark, f"{scratch}/in", targets, with_daily=True)
+    moved = src.order_header.where(F.year("order_date") == 2021).withColumns({
+        "revision_number": F.lit(99), "order_date": F.lit("2024-05-05").cast("timestamp_ntz")})
+    moved.coalesce(1).write.mode("append").parquet(f"{scratch}/in/order_header.parquet")
+    pipelines.run_stream(spark, f"{scratch}/in", targets, with_daily=True)
+    daily = pipelines.read_daily_sales(spark, targets.daily_sales)
+    assert daily.where(F.year("order_day") == 2021).count() == 0
+    assert_same_rows(daily, duck(f"{scratch}/in"), TI.STREAM_DAILY_SALES_SQL)
