@@ -2,11 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.session import shared_dir
 from ledgerlens.sources.storage import new_run_id
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "4m") -> Iterator[None]:
+    """Rows go to Python functions in batches of about ``size`` while this is open.
+
+    Each task holds a batch several times, in Spark and in Python, so the usual size,
+    which long texts fill, takes hundreds of megabytes of an executor.
+    """
+    before = spark.conf.get(BATCH_SETTING, None)
+    spark.conf.set(BATCH_SETTING, size)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(BATCH_SETTING)
+        else:
+            spark.conf.set(BATCH_SETTING, before)
+
 
 def new_folder(df: DataFrame, name: str) -> str:
     """A folder of its own under the cluster's shared checkpoint folder."""
@@ -16,5 +39,6 @@ def new_folder(df: DataFrame, name: str) -> str:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once and read it back, so that later steps and retries don't compute it again."""
     folder = new_folder(df, name)
-    df.write.parquet(folder)
+    with small_batches(df.sparkSession):
+        df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -124,19 +124,28 @@ def sorted_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[
 
     Cheaper than a grouped function where most groups have a few rows.
     """
-    rest: pd.DataFrame | None = None
+    rest: list[pd.DataFrame] = []  # the last group so far, which may go on in the next batch
     for batch in batches:
-        if rest is not None:
-            batch = pd.concat([rest, batch], ignore_index=True)
         if not len(batch):
             continue
-        differs = np.zeros(len(batch) - 1, bool)
+        differs = np.zeros(len(batch), bool)
         for key in keys:
             column = batch[key].to_numpy()
-            differs |= column[1:] != column[:-1]
-        starts = np.concatenate([[0], np.flatnonzero(differs) + 1])
-        for start, end in zip(starts[:-1], starts[1:]):
-            yield batch.iloc[start:end]
-        rest = batch.iloc[starts[-1]:]
-    if rest is not None:
-        yield rest
+            differs[1:] |= column[1:] != column[:-1]
+            differs[0] |= bool(rest) and rest[-1][key].iloc[-1] != column[0]
+        starts = np.flatnonzero(differs)
+        for start, end in zip([0, *starts], [*starts, len(batch)]):
+            if start == end:  # the batch begins with a new group
+                yield _joined(rest)
+                rest = []
+                continue
+            if start and rest:
+                yield _joined(rest)
+                rest = []
+            rest.append(batch.iloc[start:end])
+    if rest:
+        yield _joined(rest)
+
+
+def _joined(parts: list[pd.DataFrame]) -> pd.DataFrame:
+    return parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
