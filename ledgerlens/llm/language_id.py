@@ -19,7 +19,6 @@ each get their result; other columns are not read.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,7 +33,6 @@ from ledgerlens.llm.texts import WordValues, in_chunks
 ORDER = 5
 DISCOUNT = 0.75
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -51,6 +49,10 @@ class LanguageModels:
     least_score: float = 0.0
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def _hashes(words: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """For each order the hash of the n-gram ending at each character, 0 where it would leave the
     word; the word of each character; and where a character is predicted (all but the first mark)."""
@@ -70,6 +72,8 @@ def _hashes(words: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]
 
 def _find(sorted_hashes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Positions in the sorted array; its length where absent."""
+    if not len(sorted_hashes):
+        return np.zeros(len(hashes), np.int64)
     at = np.searchsorted(sorted_hashes, hashes)
     at[at == len(sorted_hashes)] = 0
     return np.where(sorted_hashes[at] == hashes, at, len(sorted_hashes))
@@ -174,7 +178,7 @@ def fit(sample: DataFrame, precision: float = 0.99) -> LanguageModels:
     the level of acceptance.
     """
     rows = sample.select("text", "label").distinct().toPandas().sort_values(["label", "text"])
-    rows = rows[[bool(LETTER.search(t)) for t in rows["text"]]].reset_index(drop=True)
+    rows = rows[[has_letter(t) for t in rows["text"]]].reset_index(drop=True)
     if not len(rows):
         return LanguageModels([], [], [], [], 0.0)
     kept = (rows.index % 5 == 4) & rows["label"].isin(rows["label"][rows.index % 5 != 4])
@@ -205,7 +209,7 @@ def identify(texts: DataFrame, models: LanguageModels, key: str = "doc_id", text
         for batch in batches:
             best, score = [np.zeros(0, int)], [np.zeros(0)]
             for chunk in in_chunks(batch[text]):
-                known = np.array([bool(names.size > 1 and LETTER.search(t)) for t in chunk])
+                known = np.array([names.size > 1 and has_letter(t) for t in chunk])
                 if names.size > 1:
                     shares = _shares(entropies(chunk, table, len(models.languages)), models.sharpness)
                     best.append(np.where(known, shares.argmax(1), len(models.languages)))
