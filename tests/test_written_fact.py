@@ -73,3 +73,13 @@ def test_refresh_job_takes_late_lines(spark, extracts):
     late = held.withColumn("order_line_id", F.col("order_line_id") + 10_000_000)
     late.write.mode("append").parquet(lines)
     assert same_rows(jobs.incremental_fact_refresh_job(spark, extracts), reports.sales_fact(spark, extracts))
+
+
+def test_writing_the_fact_shuffles_no_whole_rows(spark, small_dir, tmp_path, monkeypatch):
+    written, replace = [], tables.replace_years
+    monkeypatch.setattr(tables, "replace_years", lambda rows, *to: (written.append(rows), replace(rows, *to)))
+    fact, setting = reports.sales_fact(spark, small_dir), tables.BROADCAST[0]
+    tables.write_fact_partitions(fact, str(tmp_path / "fact"))
+    exchanges = [rows._jdf.queryExecution().executedPlan().toString().count("Exchange ") for rows in (*written, fact)]
+    assert exchanges[0] == exchanges[1]
+    assert spark.conf.get(setting, None) is None
