@@ -319,7 +319,7 @@ def end_to_end_refresh(spark: SparkSession, source_dir: str, root: str) -> DataF
         order_header=tables.read_current_orders(spark, paths["current_orders"]),
         order_line=tables.read_clean_lines(spark, paths["clean_lines"]))
     if not done("sales_fact"):
-        tables.write_fact_partitions(fact.sales_fact(clean), paths["fact"])
+        tables.write_fact_partitions(fact.sales_fact(clean, lines_once=True), paths["fact"])
         mark("sales_fact")
     written_fact = tables.read_fact(spark, paths["fact"])
     if not done("materialize_star"):

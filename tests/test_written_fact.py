@@ -7,8 +7,10 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import fact as facts
 from ledgerlens.operators.fact import FACT_SCHEMA
 from ledgerlens.plans import jobs, reports, tables
+from ledgerlens.sources import read_sources
 
 
 @pytest.fixture
@@ -83,3 +85,13 @@ def test_writing_the_fact_shuffles_no_whole_rows(spark, small_dir, tmp_path, mon
     exchanges = [rows._jdf.queryExecution().executedPlan().toString().count("Exchange ") for rows in (*written, fact)]
     assert exchanges[0] == exchanges[1]
     assert spark.conf.get(setting, None) is None
+
+
+def test_clean_lines_are_not_searched_for_copies_again(spark, small_dir, tmp_path):
+    src = read_sources(spark, small_dir, facts.FACT_SOURCE_TABLES)
+    for _ in range(2):  # the second load finds every line there
+        tables.append_new_lines(spark, src.order_line, str(tmp_path / "lines"))
+    clean = src.replace(order_line=tables.read_clean_lines(spark, str(tmp_path / "lines")))
+    fact = facts.sales_fact(clean, lines_once=True)
+    assert "hashpartitioning(order_line_id" not in fact._jdf.queryExecution().executedPlan().toString()
+    assert same_rows(fact, facts.sales_fact(src))
