@@ -113,7 +113,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, dims: Sour
         return
     src = dims.replace(order_header=current,
                        order_line=tables.read_clean_lines(spark, targets.clean_lines))
-    rebuilt = fact.sales_fact(src).where(F.year("order_date").isin(years))
+    rebuilt = fact.sales_fact(src, lines_once=True).where(F.year("order_date").isin(years))
     tables.write_fact_partitions(rebuilt, targets.fact, years)
     if with_daily:
         written = tables.read_fact_years(spark, targets.fact, years)
