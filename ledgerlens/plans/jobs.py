@@ -80,7 +80,7 @@ def build_sales_fact(spark: SparkSession, source_dir: str, fact_path: str,
     """
     listing = input_listing(spark, source_dir) if state_root else None
     src = read_sources(spark, source_dir, fact.FACT_SOURCE_TABLES)
-    tables.write_fact_partitions(fact.sales_fact(src), fact_path)
+    tables.write_fact_partitions(fact.sales_fact_to_write(src), fact_path)
     if state_root:
         record_applied(spark, state_root, listing)
 
@@ -106,7 +106,7 @@ def refresh_sales_fact(spark: SparkSession, source_dir: str, fact_path: str,
         return []
     src = read_sources(spark, source_dir, fact.FACT_SOURCE_TABLES)
     if any(table not in ("order_header", "order_line") for table, *_ in fresh):
-        tables.write_fact_partitions(fact.sales_fact(src), fact_path)
+        tables.write_fact_partitions(fact.sales_fact_to_write(src), fact_path)
         record_applied(spark, state_root, listing)
         return tables.fact_years(spark, fact_path)
     touched = None
@@ -120,7 +120,7 @@ def refresh_sales_fact(spark: SparkSession, source_dir: str, fact_path: str,
                                  .join(touched.distinct(), "order_id", "left_semi")
                                  .select(F.year("order_date").alias("y")).distinct().collect()))
     if years:
-        rebuilt = fact.sales_fact(src).where(F.year("order_date").isin(years))
+        rebuilt = fact.sales_fact_to_write(src).where(F.year("order_date").isin(years))
         tables.write_fact_partitions(rebuilt, fact_path, years)
     record_applied(spark, state_root, listing)
     return years
@@ -190,7 +190,7 @@ def materialize_star(spark: SparkSession, src: Sources, star_root: str, inputs:
     ``inputs`` is kept with the snapshot, to tell later whether it is current.
     """
     snapshot = storage.new_version_path(spark, star_root)
-    written = {"fact_sales": tables.write_table(star.fact_sales(fact.sales_fact(src)), f"{snapshot}/fact_sales",
+    written = {"fact_sales": tables.write_table(star.fact_sales(fact.sales_fact_to_write(src)), f"{snapshot}/fact_sales",
                                                 "order_year")}
     parts = {"dim_date": dim_date(written["fact_sales"].withColumn("order_date", F.col("date"))),
              "dim_product": star.dim_product(src), "dim_geography": star.geography_of(written["fact_sales"])}
