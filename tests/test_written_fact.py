@@ -5,6 +5,7 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import fact as facts
@@ -87,6 +88,19 @@ def test_writing_the_fact_shuffles_no_whole_rows(spark, small_dir, tmp_path, mon
     assert spark.conf.get(setting, None) is None
 
 
+def test_writing_by_year_sorts_no_rows(spark, tmp_path, monkeypatch):
+    """Spark sorts the rows of a partitioned write unless it may keep several files open."""
+    name, limits, write = tables.OPEN_FILES[0], [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (
+        limits.append(int(spark.conf.get(name))), write(self, path))[1])
+    before = spark.conf.get(name)
+    rows = spark.range(100).withColumn("order_year", (F.col("id") % 30).cast("int"))  # more years than open files
+    tables.replace_years(rows, str(tmp_path / "years"))
+    written = tables.write_table(rows, str(tmp_path / "table"), "order_year")
+    assert min(limits) > 1 and spark.conf.get(name) == before
+    assert same_rows(written, rows) and same_rows(spark.read.parquet(str(tmp_path / "years")).select(*rows.columns), rows)
+
+
 def test_clean_lines_are_not_searched_for_copies_again(spark, small_dir, tmp_path):
     src = read_sources(spark, small_dir, facts.FACT_SOURCE_TABLES)
     for _ in range(2):  # the second load finds every line there
