@@ -85,12 +85,18 @@ class FactStreamTargets:
         self.checkpoint = f"{root}/_checkpoint"
 
 
-def _touched_years(current: DataFrame, previous: DataFrame, orders: DataFrame) -> list[int]:
-    """Order years, before and after the batch, of the orders a batch touched (a few numbers)."""
-    both = current.select("order_id", "order_date").unionByName(
-        previous.select("order_id", "order_date"))
-    rows = (both.join(orders.distinct(), "order_id", "left_semi")
-            .select(F.year("order_date").alias("y")).distinct().collect())
+def _touched_years(current: DataFrame, previous: DataFrame | None, batch: DataFrame) -> list[int]:
+    """Order years, before and after the batch, of the orders a batch touched (a few numbers).
+
+    If no orders were stored before it (``previous`` is None), the batch brought them all, so
+    its rows needn't be read again to tell which.
+    """
+    orders = current.select("order_id", "order_date").where(F.col("order_id").isNotNull())
+    if previous is not None:
+        touched = batch.select(F.coalesce("header.order_id", "line.order_id").alias("order_id"))
+        orders = (orders.unionByName(previous.select("order_id", "order_date"))
+                  .join(touched.distinct(), "order_id", "left_semi"))
+    rows = orders.select(F.year("order_date").alias("y")).distinct().collect()
     return sorted(r.y for r in rows)
 
 
@@ -99,7 +105,6 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, dims: Sour
     """Apply one micro-batch of the envelope stream to the persistent tables."""
     headers = batch.where(F.col("kind") == "header").select("header.*")
     lines = batch.where(F.col("kind") == "line").select("line.*")
-    previous = tables.read_current_orders(spark, targets.current_orders, version_below=batch_id + 1)
     if not headers.isEmpty():
         tables.merge_order_headers(spark, headers, targets.current_orders, version=batch_id + 1)
     if with_fact and not lines.isEmpty():
@@ -107,8 +112,10 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, dims: Sour
     if not with_fact:
         return
     current = tables.read_current_orders(spark, targets.current_orders)
-    touched = headers.select("order_id").unionByName(lines.select("order_id"))
-    years = _touched_years(current, previous, touched)
+    previous = None
+    if storage.latest_version_path(spark, targets.current_orders, below=batch_id + 1):
+        previous = tables.read_current_orders(spark, targets.current_orders, version_below=batch_id + 1)
+    years = _touched_years(current, previous, batch)
     if not years:
         return
     src = dims.replace(order_header=current,
