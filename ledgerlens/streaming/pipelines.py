stream_daily_sales: look for headers and lines only until one is found

Symptom: before storing a micro-batch, the load read all its lines just to see that it has headers.
Evidence: over 4.8 million lines, the stage behind that check read 4.8 million rows and took 15 of 219 seconds of CPU time. isEmpty runs on every part of the batch at once.
Fix: take a single row instead, which reads part after part and stops at the first one found. A batch without any such row is still read to its end.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1518 -> 1288 s, shuffle 2.82 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 8.42 -> 5.54 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6944 -> 6123 s, shuffle 17.27 -> 16.58 GB, spill 2.24 -> 2.24 GB, read 50.37 -> 32.91 GB, longest task 26 -> 41 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1346 -> 1215 s, shuffle 2.79 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 8.52 -> 5.60 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -85,6 +85,11 @@ class FactStreamTargets:
         self.checkpoint = f"{root}/_checkpoint"
 
 
+def _has_rows(rows: DataFrame) -> bool:
+    """Whether there is any row, reading part after part until one is found (``isEmpty`` reads them all)."""
+    return bool(rows.take(1))
+
+
 def _touched_years(current: DataFrame, previous: DataFrame | None, batch: DataFrame) -> list[int]:
     """Order years, before and after the batch, of the orders a batch touched (a few numbers).
 
@@ -105,9 +110,9 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, dims: Sour
     """Apply one micro-batch of the envelope stream to the persistent tables."""
     headers = batch.where(F.col("kind") == "header").select("header.*")
     lines = batch.where(F.col("kind") == "line").select("line.*")
-    if not headers.isEmpty():
+    if _has_rows(headers):
         tables.merge_order_headers(spark, headers, targets.current_orders, version=batch_id + 1)
-    if with_fact and not lines.isEmpty():
+    if with_fact and _has_rows(lines):
         tables.append_new_lines(spark, lines, targets.clean_lines, load_id=f"{batch_id:012d}")
     if not with_fact:
         return

@@ -30,3 +30,11 @@ def test_a_later_batch_touches_the_years_before_and_after_it(spark):
     for headers, lines, years in (([1, 1, None], [], [2020, 2024]), ([], [2, 2, None, 9], [2021]),
                                   ([1], [3], [2020, 2022, 2024]), ([], [], [])):
         assert pipelines._touched_years(current, previous, batch_of(spark, headers, lines)) == years
+
+
+def test_rows_are_looked_for_only_until_one_is_found(spark):
+    rows = spark.range(0, 8, 1, 4)  # two rows in each of four parts
+    late = F.when(F.col("id") >= 2, F.raise_error(F.lit("read on")).cast("boolean")).otherwise(True)
+    assert pipelines._has_rows(rows.where(late))
+    assert pipelines._has_rows(rows.where("id = 7"))
+    assert not pipelines._has_rows(rows.where("id > 7"))
