@@ -147,38 +147,34 @@ def top_profit_lines(fact: DataFrame, k: int = 5) -> DataFrame:
 MISSING_SHARE = 0.01
 
 
-def validation_report(fact: DataFrame, lines: DataFrame,
-                      missing_share: float = MISSING_SHARE) -> DataFrame:
+def fact_totals(fact: DataFrame, *by: str) -> DataFrame:
+    """Rows, missing names, revenue, profit, first and last order of the fact: in one row, or one for each group."""
+    return fact.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(F.col("product_category").isNull()).alias("missing_categories"),
+        F.count_if(F.col("country_region").isNull()).alias("missing_countries"),
+        F.count_if(F.col("territory_name").isNull()).alias("missing_territories"),
+        F.sum("sales_amount").alias("revenue"), F.sum("gross_profit").alias("profit"),
+        F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"))
+
+
+def validation_report(fact: DataFrame, lines: DataFrame, missing_share: float = MISSING_SHARE,
+                      totals: DataFrame | None = None) -> DataFrame:
     """Eight checks in one job: observed value, expected range and verdict.
 
-    The fact's checks, the line count and the number of repeated line ids are
-    gathered by one global aggregation over a union of three narrow inputs,
-    so no check re-reads the fact and nothing is joined.
+    The fact's totals, the line count and the number of repeated line ids are each a few
+    rows, which are then added up; nothing is joined. A caller that has the fact's
+    :func:`fact_totals` already, by whatever groups, gives them as ``totals``; the fact is then
+    read only for repeated line ids.
     """
-    f = fact.select(F.lit(1).alias("src"), "order_line_id", "product_category",
-                    "country_region", "territory_name", "sales_amount", "gross_profit")
-    empty = {c: F.lit(None).cast(t) for c, t in (
-        ("order_line_id", "bigint"), ("product_category", "string"),
-        ("country_region", "string"), ("territory_name", "string"),
-        ("sales_amount", AMOUNT.simpleString()), ("gross_profit", AMOUNT.simpleString()))}
-    line_rows = lines.select(F.lit(2).alias("src"), *[v.alias(k) for k, v in empty.items()])
-    repeated = (duplicate_keys(fact.select("order_line_id"), ["order_line_id"])
-                .select(F.lit(3).alias("src"), *[v.alias(k) for k, v in empty.items()]))
-    tagged = f.unionByName(line_rows).unionByName(repeated)
-    is_fact = F.col("src") == 1
-    totals = tagged.agg(
-        F.count_if(is_fact).cast("double").alias("row_count"),
-        F.count_if(F.col("src") == 2).cast("double").alias("line_count"),
-        F.count_if(F.col("src") == 3).cast("double").alias("duplicate_line_ids"),
-        F.count_if(is_fact & F.col("product_category").isNull()).cast("double")
-        .alias("missing_categories"),
-        F.count_if(is_fact & F.col("country_region").isNull()).cast("double")
-        .alias("missing_countries"),
-        F.count_if(is_fact & F.col("territory_name").isNull()).cast("double")
-        .alias("missing_territories"),
-        F.sum("sales_amount").alias("revenue"),
-        F.sum("gross_profit").alias("profit"),
-    )
+    parts = [fact_totals(fact) if totals is None else totals,
+             row_count(lines).withColumnRenamed("total_rows", "line_count"),
+             duplicate_key_count(fact, ["order_line_id"]).withColumnRenamed("duplicate_count", "duplicate_line_ids")]
+    counts = ("row_count", "line_count", "duplicate_line_ids", "missing_categories", "missing_countries",
+              "missing_territories")
+    totals = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("double").alias(c) for c in counts],
+        F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"))
     allowed = F.col("row_count") * F.lit(missing_share)
     zero, none = F.lit(0.0), F.lit(None).cast("double")
     checks = [

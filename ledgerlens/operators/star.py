@@ -63,10 +63,16 @@ def fact_sales(fact: DataFrame) -> DataFrame:
         "gross_profit", "is_discounted")
 
 
-def star_schema(src: Sources, fact: DataFrame) -> dict[str, DataFrame]:
-    """The four star tables, by name."""
-    return {"fact_sales": fact_sales(fact), "dim_date": dim_date(fact),
-            "dim_product": dim_product(src), "dim_geography": dim_geography(fact)}
+def star_schema(src: Sources, fact: DataFrame, totals: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The four star tables, by name.
+
+    With ``totals``, the fact's totals by place, the dates and places come from those few rows,
+    and each makes a single file.
+    """
+    seen = fact if totals is None else totals.coalesce(1).select(
+        *PLACE_ATTRIBUTES, F.explode(F.array("first_order", "last_order")).alias("order_date"))
+    return {"fact_sales": fact_sales(fact), "dim_date": dim_date(seen),
+            "dim_product": dim_product(src), "dim_geography": dim_geography(seen)}
 
 
 #: Attributes that a product or place adds to the fact's own columns.

@@ -322,16 +322,22 @@ def end_to_end_refresh(spark: SparkSession, source_dir: str, root: str) -> DataF
         tables.write_fact_partitions(fact.sales_fact(clean, lines_once=True), paths["fact"])
         mark("sales_fact")
     written_fact = tables.read_fact(spark, paths["fact"])
-    if not done("materialize_star"):
-        tables.write_snapshot(star.star_schema(clean, written_fact), paths["star"],
-                              partition_by={"fact_sales": "order_year"})
-        mark("materialize_star")
-    publish_analytics_views(spark, clean, paths["fact"], paths["views"])
-    mark("publish_analytics_views")
-    if not done("validation_report"):
-        (quality.validation_report(written_fact, clean.order_line)
-         .write.mode("overwrite").parquet(f"{run_dir}/validation_report"))
-        mark("validation_report")
+    # A row for each place, kept for the star's dates and places and for the validation, so that
+    # they don't each read the whole fact.
+    totals = quality.fact_totals(written_fact, *star.PLACE_ATTRIBUTES).persist()
+    try:
+        if not done("materialize_star"):
+            tables.write_snapshot(star.star_schema(clean, written_fact, totals), paths["star"],
+                                  partition_by={"fact_sales": "order_year"})
+            mark("materialize_star")
+        publish_analytics_views(spark, clean, paths["fact"], paths["views"])
+        mark("publish_analytics_views")
+        if not done("validation_report"):
+            (quality.validation_report(written_fact, clean.order_line, totals=totals)
+             .write.mode("overwrite").parquet(f"{run_dir}/validation_report"))
+            mark("validation_report")
+    finally:
+        totals.unpersist()
     return spark.read.parquet(f"{run_dir}/validation_report")
 
 
